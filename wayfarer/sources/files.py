@@ -14,8 +14,6 @@ from pyspark.sql.types import StructType
 
 from wayfarer.sources.tables import conform
 
-TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
-
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` with a header, overwriting anything at ``path``."""
