@@ -13,8 +13,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
-from wayfarer.functions import USER_MODEL_PERKS, perk_of
 from wayfarer.operators import cleaning, clustering, cohort, features, profiling, quality
+from wayfarer.operators.perks import assign_perks
 from wayfarer.plans.common import default_run_id, materialize, resolve_out_dir
 from wayfarer.sources import TravelTables, load_raw_tables, read_csv, row_counts, write_csv
 from wayfarer.sources.files import without_vectors
@@ -37,13 +37,6 @@ def build_user_features(tables: TravelTables, min_sessions: int = cohort.DEFAULT
                                    min_sessions, start_date)
 
 
-def assign_perks(df: DataFrame, mapping=USER_MODEL_PERKS, label_col: str = "cluster_id") -> DataFrame:
-    """Append ``perk`` for ``label_col``; a missing label column is an error."""
-    if label_col not in df.columns:
-        raise ValueError(f"{label_col} column missing from features")
-    return df.withColumn("perk", perk_of(F.col(label_col), mapping))
-
-
 def cluster_users(features_df: DataFrame, k: int = 4, seed: int = 42, max_iter: int = 300,
                   label_col: str = "cluster_id") -> clustering.KMeansResult:
     """k-means over every numeric feature column except ids and labels."""
