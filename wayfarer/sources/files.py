@@ -1,8 +1,10 @@
 """Headed text tables and layer exports.
 
 Published tables are comma-separated text with a header line. Fields holding a
-comma or quote are quoted with doubled inner quotes, so any CSV reader gets the
-values back. Spark writes a folder of part files at the given path.
+comma or quote are quoted with doubled inner quotes, and surrounding blanks are
+kept, so any CSV reader gets the values back. As in every headed text table,
+an empty text and a missing value both read back as null. Spark writes a
+folder of part files at the given path.
 """
 
 from __future__ import annotations
@@ -21,6 +23,8 @@ def write_csv(df: DataFrame, path: str) -> None:
      .option("header", True)
      .option("quote", '"')
      .option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False)
      .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
      .csv(path))
 
