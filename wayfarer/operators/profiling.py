@@ -125,3 +125,13 @@ def approx_quartiles(df: DataFrame, features, accuracy: int = 10_000) -> DataFra
     entries = [F.struct(F.lit(c).alias("feature"), F.col(c)[0].alias("q25"), F.col(c)[1].alias("q50"),
                         F.col(c)[2].alias("q75")) for c in features]
     return wide.select(F.inline(F.array(*entries)))
+
+
+def preview(df: DataFrame, order, n: int = 5) -> DataFrame:
+    """The first ``n`` rows in the given order, so the same rows come back every time.
+
+    Spark plans this as a top-n: each task keeps its own best ``n`` rows and
+    only those are merged.
+    """
+    columns = [order] if isinstance(order, str) else list(order)
+    return df.orderBy(*columns).limit(n)

@@ -31,9 +31,15 @@ def clean_bundle(tables: TravelTables) -> TravelTables:
 
 def build_user_features(tables: TravelTables, min_sessions: int = cohort.DEFAULT_MIN_SESSIONS,
                         start_date: str = cohort.DEFAULT_START_DATE) -> DataFrame:
-    """User-keyed features from raw tables (cleaning included)."""
+    """User-keyed features from raw tables (cleaning included).
+
+    The users table only supplies the set of known ids to a semi join, where
+    repeated rows change nothing, so it is read for ``user_id`` alone instead
+    of being deduplicated over every column.
+    """
     clean = clean_bundle(tables)
-    return features.user_features(clean.users, clean.sessions, clean.flights, clean.hotels,
+    users = cleaning.normalize_columns(tables.users, "users")
+    return features.user_features(users, clean.sessions, clean.flights, clean.hotels,
                                    min_sessions, start_date)
 
 
