@@ -75,21 +75,29 @@ def forest_cv(assigned: DataFrame, params_for, n_splits: int, n_repeats: int, pa
                                        group_col="fold", key=KEY, keep=("repeat",), parallelism=parallelism)
 
 
-def boosting_cv(assigned: DataFrame, params: BoostParams, n_splits: int, depth_of_fold=None) -> DataFrame:
-    """Held-out boosted-tree predictions for every fold, all folds grown together.
+def boosting_groups(assigned: DataFrame, n_splits: int) -> DataFrame:
+    """Booster input for a fold table: one group per fold.
 
     Each (user, repeat) row is repeated once per split of its repeat: as a
     test row of its own fold and as a training row of the others.
     """
     split_no = F.explode(F.sequence(F.lit(0), F.lit(n_splits - 1)))
-    grouped = (assigned.select("*", split_no.alias("_split"))
-               .withColumn("group", (F.col("repeat") * n_splits + F.col("_split")).cast("int"))
-               .withColumn("_train", F.col("group") != F.col("fold"))
-               .drop("_split"))
+    return (assigned.select("*", split_no.alias("_split"))
+            .withColumn("group", (F.col("repeat") * n_splits + F.col("_split")).cast("int"))
+            .withColumn("_train", F.col("group") != F.col("fold"))
+            .select("group", KEY, LABEL, "_train", *FEATURES))
+
+
+def held_out(scored: DataFrame, assigned: DataFrame) -> DataFrame:
+    """Test-row predictions of a boosting pass, with each row's repeat and label."""
+    rows = scored.where(~F.col("_train")).select(KEY, F.col("group").alias("fold"), "probability", "prediction")
+    return rows.join(assigned.select(KEY, "fold", "repeat", LABEL), [KEY, "fold"])
+
+
+def boosting_cv(assigned: DataFrame, params: BoostParams, n_splits: int, depth_of_fold=None) -> DataFrame:
+    """Held-out boosted-tree predictions for every fold, all folds grown together."""
     booster = HistogramBooster(params, N_CLASSES, FEATURES, label_col=LABEL, key=KEY, depth_of=depth_of_fold)
-    scored = booster.fit_predict(grouped.select("group", KEY, LABEL, "_train", *FEATURES))
-    held_out = scored.where(~F.col("_train")).select(KEY, F.col("group").alias("fold"), "probability", "prediction")
-    return held_out.join(assigned.select(KEY, "fold", "repeat", LABEL), [KEY, "fold"])
+    return held_out(booster.fit_predict(boosting_groups(assigned, n_splits)), assigned)
 
 
 def per_fold_metrics(predictions: DataFrame, with_auc: bool = False) -> DataFrame:
@@ -175,8 +183,12 @@ def _grid_scores(predictions: DataFrame, n_splits: int) -> DataFrame:
 
 
 def _choose(scores: DataFrame) -> int:
-    """Highest mean F1; ties go to the earliest candidate. One row reaches the driver."""
-    return int(scores.orderBy(F.desc("f1"), F.asc("candidate")).select("candidate").first()[0])
+    """Highest mean F1; ties go to the earliest candidate. One row reaches the driver.
+
+    Means that differ only by floating-point rounding (summing folds in a
+    different order) count as ties, so F1 is compared at 12 decimals.
+    """
+    return int(scores.orderBy(F.desc(F.bround("f1", 12)), F.asc("candidate")).select("candidate").first()[0])
 
 
 def forest_grid_search(spark: SparkSession, rows: DataFrame, grid=FOREST_GRID, n_splits: int = 5,
@@ -195,19 +207,37 @@ def forest_grid_search(spark: SparkSession, rows: DataFrame, grid=FOREST_GRID, n
 
 
 def boosting_grid_search(spark: SparkSession, rows: DataFrame, depths=BOOSTING_DEPTHS, n_splits: int = 5,
-                         seed: int = 42, base: BoostParams = BoostParams()) -> GridResult:
-    """Score each boosting depth over the same stratified folds, all candidates grown together."""
+                         seed: int = 42, base: BoostParams = BoostParams(),
+                         refit: bool = False) -> tuple[GridResult, DataFrame | None]:
+    """Score each boosting depth over the same stratified folds, all candidates grown together.
+
+    With ``refit`` every candidate is also fitted on all rows in the same
+    pass (one more group per candidate), and the chosen candidate's scores of
+    all rows are returned beside the grid.
+    """
     one_repeat = fold_table(rows, n_splits, 1, seed)
     # Candidate c reuses the single repeat's folds as groups c * n_splits + split.
     candidates = one_repeat.select("*", F.explode(F.sequence(F.lit(0), F.lit(len(depths) - 1))).alias("_c"))
     assigned = (candidates.withColumn("repeat", F.col("_c").cast("int"))
                 .withColumn("fold", (F.col("_c") * n_splits + F.col("fold")).cast("int")).drop("_c"))
     depth_of = {c * n_splits + s: d for c, d in enumerate(depths) for s in range(n_splits)}
+    grouped = boosting_groups(assigned, n_splits)
+    refit_base = len(depths) * n_splits
+    if refit:
+        for c, d in enumerate(depths):
+            depth_of[refit_base + c] = d
+        everyone = rows.select(F.explode(F.sequence(F.lit(refit_base), F.lit(refit_base + len(depths) - 1)))
+                               .alias("group"), KEY, LABEL, F.lit(True).alias("_train"), *FEATURES)
+        grouped = grouped.unionByName(everyone)
     params = BoostParams(n_rounds=base.n_rounds, max_depth=max(depths), learning_rate=base.learning_rate,
                          subsample=base.subsample, seed=base.seed)
-    predictions = _scores_of(boosting_cv(assigned, params, n_splits, depth_of))
+    booster = HistogramBooster(params, N_CLASSES, FEATURES, label_col=LABEL, key=KEY, depth_of=depth_of)
+    scored = _scores_of(booster.fit_predict(grouped))
+    predictions = held_out(scored.where(F.col("group") < refit_base), assigned)
     scores = materialize(_grid_scores(predictions, n_splits), "boosting-grid")
-    return GridResult(scores, _choose(scores))
+    result = GridResult(scores, _choose(scores))
+    refitted = scored.where(F.col("group") == refit_base + result.chosen) if refit else None
+    return result, refitted
 
 
 def grid_search_forest(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -241,16 +271,17 @@ def _refit_forest(spark: SparkSession, rows: DataFrame, params: ForestParams, ou
 
 def grid_search_boosting(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                          run_id: str | None = None, n_splits: int = 5, seed: int = 42) -> DataFrame:
-    """Mean scores of each boosting depth; the best by F1 is marked and refitted on all rows."""
+    """Mean scores of each boosting depth; the best by F1 is marked and refitted on all rows.
+
+    The refit grows in the same pass as the candidates; the chosen model's
+    scores of every user are written beside the other models.
+    """
     run_id = run_id or default_run_id()
     rows = segment_rows(spark, data_dir)
-    result = boosting_grid_search(spark, rows, BOOSTING_DEPTHS, n_splits, seed)
-    depth = BOOSTING_DEPTHS[result.chosen]
-    refit = HistogramBooster(BoostParams(max_depth=depth, seed=seed), N_CLASSES, FEATURES, label_col=LABEL,
-                             key=KEY).fit_predict(
-        rows.select(F.lit(0).alias("group"), KEY, LABEL, F.lit(True).alias("_train"), *FEATURES))
-    refit.write.mode("overwrite").parquet(
-        f"{resolve_out_dir(spark, out_dir, 'models')}/boosting_scores_{run_id}")
+    result, refitted = boosting_grid_search(spark, rows, BOOSTING_DEPTHS, n_splits, seed,
+                                            BoostParams(seed=seed), refit=True)
+    (refitted.select(KEY, LABEL, "probability", "prediction").write.mode("overwrite")
+     .parquet(f"{resolve_out_dir(spark, out_dir, 'models')}/boosting_scores_{run_id}"))
     depths = spark.createDataFrame(list(enumerate(BOOSTING_DEPTHS)), "candidate int, max_depth int")
     return (depths.join(result.scores, "candidate")
             .select("max_depth", "accuracy", "precision", "recall", "f1",
@@ -293,7 +324,8 @@ def tuned_boosting_trial(spark: SparkSession, data_dir: str, n_splits: int = 5,
                          seed: int = 42) -> DataFrame:
     """Pick the boosting depth with the best five-fold F1, then cross-validate it."""
     rows = segment_rows(spark, data_dir)
-    depth = BOOSTING_DEPTHS[boosting_grid_search(spark, rows, BOOSTING_DEPTHS, n_splits, seed).chosen]
+    depth = BOOSTING_DEPTHS[boosting_grid_search(spark, rows, BOOSTING_DEPTHS, n_splits, seed,
+                                                 BoostParams(seed=seed))[0].chosen]
     assigned = fold_table(rows, n_splits, n_repeats, seed)
     predictions = _scores_of(boosting_cv(assigned, BoostParams(max_depth=depth, seed=seed), n_splits))
     per_fold = materialize(per_fold_metrics(predictions), "fold-metrics")
