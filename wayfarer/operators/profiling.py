@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from wayfarer.functions import parse_flag, parse_time_text
+from wayfarer.session import materialize
 
 
 def _with_share(counts: DataFrame, count_col: str, share_col: str, scale: float, digits: int) -> DataFrame:
@@ -90,13 +91,30 @@ def flag_domains(sessions: DataFrame, columns) -> DataFrame:
 
 
 def value_frequencies(df: DataFrame, column: str, count_name: str = "count") -> DataFrame:
-    """Rows per non-null value with a 1-based rank: most frequent first, then by value.
+    """Rows per non-null value with a 1-based rank: most frequent first, then by value."""
+    counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias(count_name))
+    return with_rank(counts, [F.desc(count_name), F.asc(column)])
+
 
-    The ranking window orders the distinct values only, after aggregation.
+def with_rank(df: DataFrame, order, rank_col: str = "rank") -> DataFrame:
+    """Append the 1-based position of each row in ``order`` (ties broken by the order's last key).
+
+    The rows are range-partitioned and sorted by ``order``; each row's index
+    inside its sorted partition is recorded and the table is written to the
+    checkpoint folder, so the positions cannot shift if a task reruns. A
+    partition's offset is the row count of the partitions before it, taken
+    from a table with one row per partition. No task ever sees more than its
+    own range of rows.
     """
-    counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias(count_name))
-    order = Window.orderBy(F.desc(count_name), F.asc(column))
-    return counts.withColumn("rank", F.row_number().over(order).cast("int"))
+    partition = F.spark_partition_id()
+    inside = F.monotonically_increasing_id() - F.shiftleft(partition.cast("bigint"), 33)
+    placed = materialize(df.orderBy(*order).select("*", partition.alias("_part"), inside.alias("_inside")),
+                         "ranked")
+    sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.select("_part", (F.sum("_size").over(Window.orderBy("_part")) - F.col("_size")).alias("_offset"))
+    return (placed.join(F.broadcast(offsets), "_part")
+            .withColumn(rank_col, (F.col("_offset") + F.col("_inside") + 1).cast("int"))
+            .drop("_part", "_inside", "_offset"))
 
 
 def approx_monthly_active_users(sessions: DataFrame, rsd: float = 0.01) -> DataFrame:

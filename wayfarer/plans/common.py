@@ -5,13 +5,15 @@ from __future__ import annotations
 import datetime as _dt
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from wayfarer.session import output_root, scratch_path
+from wayfarer.session import materialize, output_root
+
+__all__ = ["default_run_id", "materialize", "resolve_out_dir", "sql_text"]
 
 
 def default_run_id() -> str:
-    """The UTC start time of the run, e.g. ``20240501T150000Z``."""
+    """The UTC start time of the run to the microsecond, e.g. ``20240501T150000123456Z``."""
     return _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
 
 
@@ -20,19 +22,6 @@ def resolve_out_dir(spark: SparkSession, out_dir: str | None, job: str) -> str:
     return out_dir.rstrip("/") if out_dir else f"{output_root(spark).rstrip('/')}/{job}"
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
-
-    Iterative steps (k-means passes, cross-validation folds) then start from a
-    short lineage that survives the loss of an executor, and the expensive
-    plan above runs exactly once.
-    """
-    spark = df.sparkSession
-    path = scratch_path(spark, name)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
 def sql_text(name: str) -> str:
     """Reference SQL kept beside the job code, by file stem."""
     return (Path(__file__).with_name("sql") / f"{name}.sql").read_text()
