@@ -78,3 +78,19 @@ def test_booster_learns_and_scores_held_out_rows(planted):
     held_out = [r for r in rows if not r._train]
     assert len(held_out) == 30
     assert sum(r.prediction == r.label for r in held_out) / len(held_out) > 0.9
+
+
+def test_histogram_subtraction_changes_nothing(planted):
+    grouped = planted.select(F.explode(F.array(F.lit(0), F.lit(1))).alias("group"), "*") \
+        .withColumn("_train", (F.col("group") == 0) | (F.pmod(F.col("user_id"), F.lit(5)) != 0))
+
+    def scores(subtract):
+        params = BoostParams(n_rounds=3, max_depth=4, subtract_histograms=subtract)
+        out = HistogramBooster(params, 3, FEATURES, label_col="label").fit_predict(grouped)
+        return {(r.group, r.user_id): r for r in out.collect()}
+
+    direct, subtracted = scores(False), scores(True)
+    assert direct.keys() == subtracted.keys()
+    for key, row in direct.items():
+        assert row.prediction == subtracted[key].prediction
+        assert row.probability == pytest.approx(subtracted[key].probability, abs=1e-9)
