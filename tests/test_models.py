@@ -61,10 +61,12 @@ def _check_scores(rows, n_classes):
         assert r.prediction == r.probability.index(max(r.probability))
 
 
-def test_forest_scores(planted):
-    scored = classifiers.fit_forest_predict(planted, planted, FEATURES, "label", 3,
+def test_forest_scores_held_out_rows(planted):
+    held_out = F.pmod(F.col("user_id"), F.lit(5)) == 0
+    scored = classifiers.fit_forest_predict(planted.where(~held_out), planted.where(held_out), FEATURES, "label", 3,
                                             ForestParams(n_trees=10, seed=42)).collect()
     _check_scores(scored, 3)
+    assert len(scored) == 30
     assert sum(r.prediction == r.label for r in scored) / len(scored) > 0.95
 
 
@@ -94,3 +96,15 @@ def test_histogram_subtraction_changes_nothing(planted):
     for key, row in direct.items():
         assert row.prediction == subtracted[key].prediction
         assert row.probability == pytest.approx(subtracted[key].probability, abs=1e-9)
+
+
+def test_reported_cost_matches_assignment(planted):
+    result = clustering.kmeans(planted, FEATURES, k=3, seed=42)
+    rows = result.labels.collect()
+    recomputed = 0.0
+    for c in {r.cluster for r in rows}:
+        members = [r for r in rows if r.cluster == c]
+        means = [sum(r[f] for r in members) / len(members) for f in FEATURES]
+        recomputed += sum((r[f] - m) ** 2 for r in members for f, m in zip(FEATURES, means))
+    assert result.wcss == pytest.approx(recomputed)
+    assert result.wcss <= clustering.total_sum_of_squares(planted, FEATURES)
