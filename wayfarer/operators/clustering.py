@@ -119,6 +119,13 @@ def _farthest_row(labelled: DataFrame, columns, centres, label_col: str, exclude
     return [float(v) for v in rows[0]]
 
 
+def _same_points(a, b, rel: float = 1e-12) -> bool:
+    """Centres equal up to floating-point noise from summing in a different order."""
+    return all(x is not None and y is not None and all(abs(u - v) <= rel * max(1.0, abs(u), abs(v))
+                                                       for u, v in zip(x, y))
+               for x, y in zip(a, b))
+
+
 def kmeans(df: DataFrame, columns, k: int = 4, seed: int = 42, max_iter: int = 300,
            label_col: str = "cluster", key: str = "user_id", max_refinements: int = 100) -> KMeansResult:
     """Euclidean k-means with every row nearest to its own cluster's mean.
@@ -156,7 +163,7 @@ def kmeans(df: DataFrame, columns, k: int = 4, seed: int = 42, max_iter: int = 3
                 point = _farthest_row(labelled, columns, centres, label_col, taken)
                 means[i] = point
                 taken.add(tuple(point))
-        if means == centres or refinements >= max_refinements:
+        if _same_points(means, centres) or refinements >= max_refinements:
             break
         centres = means
         refinements += 1
