@@ -7,8 +7,8 @@
   session files as a stream. The file sink's log and the checkpoint make every
   raw row land exactly once, across stops and restarts.
 * ``run_active_user_counts`` keeps a running count of sessions since the
-  cohort cutoff per user in streaming state and publishes the changed counts
-  of each micro-batch into a keyed table.
+  cohort cutoff per user in streaming state and appends the changed counts
+  of each micro-batch to a keyed log, read as the largest count per user.
 
 No watermark is set: late sessions still count, and the state holds one small
 row per user.
@@ -25,7 +25,7 @@ from wayfarer.operators.cleaning import cutoff_literal
 from wayfarer.operators.cohort import DEFAULT_MIN_SESSIONS, DEFAULT_START_DATE
 from wayfarer.plans.trip_model import silver_sessions
 from wayfarer.sources.tables import SESSIONS_SCHEMA
-from wayfarer.streaming.upsert import KeyedTable
+from wayfarer.streaming.upsert import KeyedLog, KeyedTable
 
 UPSERT_SCHEMA = StructType([
     StructField("session_id", StringType()), StructField("user_id", LongType()),
@@ -113,9 +113,9 @@ def recent_session_counts(stream: DataFrame, min_sessions: int = DEFAULT_MIN_SES
             .withColumn("active", F.col("recent_sessions") >= F.lit(int(min_sessions))))
 
 
-def active_user_table(spark: SparkSession, root: str) -> KeyedTable:
-    """Published running counts keyed by user; a larger count is always newer."""
-    return KeyedTable(spark, root, "user_id", ACTIVE_SCHEMA, order=["recent_sessions"])
+def active_user_table(spark: SparkSession, root: str) -> KeyedLog:
+    """Published running counts keyed by user; a larger count is always newer, so the largest wins."""
+    return KeyedLog(spark, root, "user_id", ACTIVE_SCHEMA, order=["recent_sessions"])
 
 
 def run_active_user_counts(spark: SparkSession, landing_dir: str, table_root: str, checkpoint: str,
@@ -124,14 +124,15 @@ def run_active_user_counts(spark: SparkSession, landing_dir: str, table_root: st
     """Update per-user counts for every file not yet read, then stop.
 
     The aggregation runs in update mode: each micro-batch emits only the users
-    whose count changed, and those rows are merged into the keyed table. A
-    replayed micro-batch after a failure emits the same totals, so merging it
-    again changes nothing.
+    whose count changed, and those rows are appended to a keyed log under the
+    micro-batch's id, so publishing costs the changed rows, not the whole
+    table. A replayed micro-batch after a failure emits the same totals and
+    rewrites its own folder, so it changes nothing.
     """
     table = active_user_table(spark, table_root)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch.select("user_id", "recent_sessions", "active"))
+        table.write_batch(batch.select("user_id", "recent_sessions", "active"), batch_id)
 
     counts = recent_session_counts(session_stream(spark, landing_dir, max_files_per_trigger),
                                    min_sessions, start_date)

@@ -83,3 +83,46 @@ class KeyedTable:
 def _rank_key(col: Column) -> Column:
     """Nulls rank below every value: ``(is not null, value)``."""
     return F.struct(col.isNotNull().alias("present"), col.alias("value"))
+
+
+class KeyedLog:
+    """An append-only log of keyed rows; readers resolve one winner per key.
+
+    Each micro-batch's rows go to ``<root>/batch=<id>``, so the cost of a batch
+    is its own size, not the table's. A replayed batch overwrites its own
+    folder with the same rows, so replays change nothing. Readers keep the
+    greatest row per key by ``order``, as ``KeyedTable`` does, which suits
+    values that only grow, such as running counts. Folders without a
+    ``_SUCCESS`` marker (a batch that died while writing) are ignored until the
+    batch is replayed.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: str, schema: StructType, order: list[str]):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.resolver = KeyedTable(spark, root, key, schema, order)
+        self.schema = schema
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        (batch.select(*[f.name for f in self.schema.fields])
+         .write.mode("overwrite").parquet(f"{self.root}/batch={int(batch_id)}"))
+
+    def batches(self) -> list[int]:
+        fs, hroot, jvm = _fs(self.spark, self.root)
+        if not fs.exists(hroot):
+            return []
+        ids = []
+        for status in fs.listStatus(hroot):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith("batch=") and name[len("batch="):].isdigit():
+                if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                    ids.append(int(name[len("batch="):]))
+        return sorted(ids)
+
+    def read(self) -> DataFrame:
+        """One winner per key over every complete batch; empty before the first."""
+        ids = self.batches()
+        if not ids:
+            return self.spark.createDataFrame([], self.schema)
+        paths = [f"{self.root}/batch={i}" for i in ids]
+        return self.resolver.winners(self.spark.read.schema(self.schema).parquet(*paths))
