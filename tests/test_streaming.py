@@ -75,3 +75,17 @@ def test_running_counts_survive_restart(spark, folder):
     run_active_user_counts(spark, landing, table_root, ckpt, min_sessions=3, start_date="2023-01-04")
     rows = {r.user_id: (r.recent_sessions, r.active) for r in active_user_table(spark, table_root).read().collect()}
     assert rows == {1: (4, True), 2: (1, False)}
+
+
+def test_compaction_keeps_the_table_and_later_merges(spark, folder):
+    table = silver_session_table(spark, f"{folder}/table")
+    upsert_sessions(table, _frame(spark, SESSIONS[:3]))
+    before = sorted(map(tuple, table.read().collect()))
+    table.compact()
+    assert sorted(map(tuple, table.read().collect())) == before
+    upsert_sessions(table, _frame(spark, SESSIONS[3:]))
+    table.compact()
+    upsert_sessions(table, _frame(spark, SESSIONS[:1]))
+    reference = silver_session_table(spark, f"{folder}/reference")
+    upsert_sessions(reference, _frame(spark, SESSIONS))
+    assert sorted(map(tuple, table.read().collect())) == sorted(map(tuple, reference.read().collect()))

@@ -15,7 +15,8 @@ def silver_sessions_upsert(spark: SparkSession, data_dir: str, out_dir: str | No
     """Merge the sessions table into a keyed silver table in ``n_batches`` batches, in file order.
 
     The raw rows are numbered by file position once and written partitioned
-    by batch, so each merge reads only its own batch. The result equals a
+    by batch, so each merge reads and appends only its own batch; one
+    compaction at the end writes the table as a snapshot. The result equals a
     single merge of the whole table, because a session's winner does not
     depend on the order in which its versions arrive.
     """
@@ -30,4 +31,5 @@ def silver_sessions_upsert(spark: SparkSession, data_dir: str, out_dir: str | No
     table = silver_session_table(spark, f"{root}/table")
     for batch in range(n_batches):
         upsert_sessions(table, batches.where(F.col("batch") == batch).drop("batch"))
+    table.compact()
     return table.read()

@@ -55,7 +55,7 @@ def silver_session_table(spark: SparkSession, root: str) -> KeyedTable:
 
 
 def upsert_sessions(table: KeyedTable, batch: DataFrame) -> int:
-    """Merge one batch of raw sessions; returns the new snapshot number."""
+    """Merge one batch of raw sessions; returns the merge's sequence number."""
     return table.merge(upsert_rows(batch))
 
 

@@ -1,11 +1,13 @@
-"""A table keyed by one column, updated by merging batches into it.
+"""Tables keyed by one column, updated by merging batches into them.
 
-Each merge unions the current rows with the batch, keeps one winner per key
-and writes the result as a new snapshot folder ``<root>/v=<n>``. Spark writes
-a ``_SUCCESS`` marker when a snapshot is complete, and readers take the newest
-complete one, so a merge that dies halfway leaves the table as it was and can
-simply be run again. Because the winner of a key depends only on the rows,
-merging a batch that was already merged changes nothing.
+``KeyedTable`` appends each merged batch to a log under a new sequence number
+(``<root>/log/seq=<n>``) and periodically compacts the log into a snapshot
+(``<root>/v=<n>``) that covers every log entry up to ``n``. Readers take the
+newest complete snapshot plus the log entries after it and keep one winner per
+key. A merge therefore costs the batch, not the table; nothing is ever deleted,
+and an entry or snapshot that died while writing has no ``_SUCCESS`` marker
+and is ignored. Because the winner of a key depends only on the rows, merging
+a batch that was already merged changes nothing.
 
 The winner is the row with the greatest ``order`` values; the remaining
 columns break any further tie, so the choice is deterministic. Picking it is a
@@ -19,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
 _VERSION_PREFIX = "v="
+_LOG_PREFIX = "seq="
 
 
 def _fs(spark: SparkSession, path: str):
@@ -27,22 +30,27 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Snapshot numbers under ``root`` that finished writing, oldest first."""
+def _complete(spark: SparkSession, root: str, prefix: str) -> list[int]:
+    """Numbers of the ``<prefix><n>`` folders under ``root`` that finished writing, ascending."""
     fs, hroot, jvm = _fs(spark, root)
     if not fs.exists(hroot):
         return []
-    versions = []
+    numbers = []
     for status in fs.listStatus(hroot):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(_VERSION_PREFIX) and name[len(_VERSION_PREFIX):].isdigit():
+        if status.isDirectory() and name.startswith(prefix) and name[len(prefix):].isdigit():
             if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                versions.append(int(name[len(_VERSION_PREFIX):]))
-    return sorted(versions)
+                numbers.append(int(name[len(prefix):]))
+    return sorted(numbers)
+
+
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    """Snapshot numbers under ``root`` that finished writing, oldest first."""
+    return _complete(spark, root, _VERSION_PREFIX)
 
 
 class KeyedTable:
-    """Copy-on-write snapshots of a table with one row per ``key``."""
+    """A table with one row per ``key``: merges append, compaction writes snapshots."""
 
     def __init__(self, spark: SparkSession, root: str, key: str, schema: StructType, order: list[str]):
         self.spark = spark
@@ -51,16 +59,27 @@ class KeyedTable:
         self.schema = schema
         self.order = list(order)
 
+    def _columns(self) -> list[str]:
+        return [f.name for f in self.schema.fields]
+
     def version(self) -> int | None:
-        versions = committed_versions(self.spark, self.root)
-        return versions[-1] if versions else None
+        """Sequence number of the newest merge or snapshot, or None for an empty table."""
+        numbers = committed_versions(self.spark, self.root) + _complete(self.spark, f"{self.root}/log", _LOG_PREFIX)
+        return max(numbers) if numbers else None
+
+    def _parts(self) -> list[str]:
+        snapshots = committed_versions(self.spark, self.root)
+        base = snapshots[-1] if snapshots else 0
+        parts = [f"{self.root}/{_VERSION_PREFIX}{base}"] if snapshots else []
+        log = _complete(self.spark, f"{self.root}/log", _LOG_PREFIX)
+        return parts + [f"{self.root}/log/{_LOG_PREFIX}{n}" for n in log if n > base]
 
     def read(self) -> DataFrame:
-        """The newest complete snapshot; an empty table before the first merge."""
-        version = self.version()
-        if version is None:
+        """One winner per key over the newest snapshot and later merges; empty before the first."""
+        parts = self._parts()
+        if not parts:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/{_VERSION_PREFIX}{version}")
+        return self.winners(self.spark.read.schema(self.schema).parquet(*parts))
 
     def winners(self, rows: DataFrame) -> DataFrame:
         """One row per key: the greatest by ``order``, then by the other columns."""
@@ -69,15 +88,21 @@ class KeyedTable:
                           *[F.col(c).alias(c) for c in self.order + rest])
         best = rows.groupBy(self.key).agg(F.max(ranked).alias("_w"))
         return best.select(self.key, *[F.col(f"_w.{c}").alias(c) for c in self.order + rest]) \
-            .select(*[f.name for f in self.schema.fields])
+            .select(*self._columns())
 
     def merge(self, batch: DataFrame) -> int:
-        """Merge ``batch`` (already in the table's schema) and commit a new snapshot."""
-        current = self.read()
-        merged = self.winners(current.unionByName(batch.select(*[f.name for f in self.schema.fields])))
-        version = (self.version() or 0) + 1
-        merged.write.mode("overwrite").parquet(f"{self.root}/{_VERSION_PREFIX}{version}")
-        return version
+        """Append ``batch`` (already in the table's schema) as the next merge; returns its number."""
+        number = (self.version() or 0) + 1
+        batch.select(*self._columns()).write.mode("overwrite").parquet(f"{self.root}/log/{_LOG_PREFIX}{number}")
+        return number
+
+    def compact(self) -> int | None:
+        """Write the current winners as a snapshot covering every merge so far."""
+        number = self.version()
+        if number is None or number in committed_versions(self.spark, self.root):
+            return number
+        self.read().write.mode("overwrite").parquet(f"{self.root}/{_VERSION_PREFIX}{number}")
+        return number
 
 
 def _rank_key(col: Column) -> Column:
@@ -108,16 +133,8 @@ class KeyedLog:
          .write.mode("overwrite").parquet(f"{self.root}/batch={int(batch_id)}"))
 
     def batches(self) -> list[int]:
-        fs, hroot, jvm = _fs(self.spark, self.root)
-        if not fs.exists(hroot):
-            return []
-        ids = []
-        for status in fs.listStatus(hroot):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("batch=") and name[len("batch="):].isdigit():
-                if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                    ids.append(int(name[len("batch="):]))
-        return sorted(ids)
+        """Ids of the micro-batches that finished writing."""
+        return _complete(self.spark, self.root, "batch=")
 
     def read(self) -> DataFrame:
         """One winner per key over every complete batch; empty before the first."""
