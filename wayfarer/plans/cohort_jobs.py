@@ -19,8 +19,13 @@ def active_users(spark: SparkSession, data_dir: str, min_sessions: int = cohort.
 def cohort_sessions(spark: SparkSession, data_dir: str, min_sessions: int = cohort.DEFAULT_MIN_SESSIONS,
                     start_date: str = cohort.DEFAULT_START_DATE, rows_per_task: int = DEFAULT_ROWS_PER_TASK,
                     fmt: str = "parquet") -> DataFrame:
-    """All raw sessions of active users, at any date."""
-    sessions = load_raw_tables(spark, data_dir, fmt).sessions
+    """All raw sessions of active users, at any date.
+
+    Sessions are narrowed to the returned columns first, so the scan reads
+    only those and the salt that spreads heavy users hashes only them.
+    """
+    sessions = load_raw_tables(spark, data_dir, fmt).sessions.select("session_id", "user_id", "trip_id",
+                                                                     "session_start")
     rows = cohort.cohort_sessions(sessions, min_sessions, start_date, rows_per_task)
     return rows.select("session_id", "user_id", "trip_id", "session_start")
 
