@@ -187,15 +187,21 @@ def total_sum_of_squares(df: DataFrame, columns) -> float:
 
 
 def elbow_curve(df: DataFrame, columns, ks=range(1, 11), seed: int = 42, max_iter: int = 300,
-                key: str = "user_id") -> list[tuple[int, float]]:
-    """``(k, wcss)`` for each k; k = 1 uses the closed form."""
-    out = []
-    for k in ks:
+                key: str = "user_id", parallelism: int = 4) -> list[tuple[int, float]]:
+    """``(k, wcss)`` for each k; k = 1 uses the closed form.
+
+    The fits for different k are independent, so up to ``parallelism`` of
+    them run at once from driver threads; each fit is itself distributed.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    def cost(k: int) -> tuple[int, float]:
         if k == 1:
-            out.append((1, total_sum_of_squares(df, columns)))
-        else:
-            out.append((k, kmeans(df, columns, k=k, seed=seed, max_iter=max_iter, key=key).wcss))
-    return out
+            return 1, total_sum_of_squares(df, columns)
+        return k, kmeans(df, columns, k=k, seed=seed, max_iter=max_iter, key=key).wcss
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        return list(pool.map(cost, list(ks)))
 
 
 def principal_components(df: DataFrame, columns, n_components: int = 2):
