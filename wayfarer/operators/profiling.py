@@ -7,7 +7,7 @@ rows, never the raw data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from wayfarer.functions import parse_flag, parse_time_text
@@ -151,5 +151,5 @@ def preview(df: DataFrame, order, n: int = 5) -> DataFrame:
     Spark plans this as a top-n: each task keeps its own best ``n`` rows and
     only those are merged.
     """
-    columns = [order] if isinstance(order, str) else list(order)
+    columns = [order] if isinstance(order, (str, Column)) else list(order)
     return df.orderBy(*columns).limit(n)
