@@ -58,9 +58,11 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """
     verify_identifiers(chunk_store(docs, id_col, text_col))
     listed = materialize(recipes(docs, id_col, text_col), "recipes")
-    # A group can hold a large share of all rows: it is summed before the shuffle, and the
-    # join back is a plain equi-join that adaptive execution splits when one recipe is hot.
-    groups = listed.groupBy("recipe").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+    # A group can hold a large share of all rows: it is summed before the shuffle. With the
+    # sums stored, the join back shuffles both sides anew, so adaptive execution can split a
+    # hot recipe; straight after the aggregation it could not.
+    groups = materialize(listed.groupBy("recipe").agg(
+        F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")), "recipe-groups")
     return listed.join(groups, "recipe").select(
         "doc_id", "keep_id", "group_size",
         F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
