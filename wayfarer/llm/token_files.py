@@ -24,7 +24,7 @@ from wayfarer.session import scratch_path
 BLOCK_IDS = 1_000_000
 #: A pair is worth a rule if it occurs this often per id of the block.
 RULE_SHARE = 1 / 1000
-_SLOTS = 18  # bits of the hash table in which pairs are counted
+_SLOTS = 16  # bits of the hash table in which pairs are counted
 
 
 def compress(ids: np.ndarray, end_id: int, share: float = RULE_SHARE) -> tuple[np.ndarray, np.ndarray, int]:
