@@ -29,6 +29,10 @@ def words(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+|[^\p{L}\p{N}\s]+"), F.lit(0)))
 
 
+def word_count(text: Column) -> Column:
+    return F.regexp_count(text, F.lit(r"\S+")).cast("long")
+
+
 def telling_words(rows: DataFrame, domains: int, each: int = TELLING_WORDS) -> list[str]:
     """The words whose share of documents differs most between one domain and the rest.
 
@@ -52,9 +56,11 @@ def telling_words(rows: DataFrame, domains: int, each: int = TELLING_WORDS) -> l
 
 
 def fit_domains(docs: DataFrame, labelled: DataFrame, domains: list[str],
-                max_rows: int = TRAINING_ROWS) -> PipelineModel:
+                max_rows: int = TRAINING_ROWS) -> PipelineModel | None:
     """Learn ``domains`` from rows (``doc_id``, ``domain``); other and null domains are left out.
 
+    None if fewer than two domains have labelled documents.
+
     Of more than ``max_rows`` labels, those with the smallest id hashes are used, which
     also bounds the broadcast.
     """
@@ -64,6 +70,8 @@ def fit_domains(docs: DataFrame, labelled: DataFrame, domains: list[str],
               .orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(max_rows))
     rows = materialize(docs.join(F.broadcast(chosen), "doc_id").select("label", words(F.col("text")).alias("words")),
                        "labelled-words")
+    if rows.select("label").distinct().count() < 2:
+        return None
     known = CountVectorizerModel.from_vocabulary(
         telling_words(rows, len(domains)), inputCol="words", outputCol="features")
     known.setBinary(True).setMinTF(1.0)
@@ -73,11 +81,11 @@ def fit_domains(docs: DataFrame, labelled: DataFrame, domains: list[str],
 
 def domain_posteriors(docs: DataFrame, model: PipelineModel, domains: list[str]) -> DataFrame:
     """doc_id, tokens (white-space words, at least 1) and a probability ``p0, p1, ...`` per domain."""
-    scored = model.transform(docs.select("doc_id", F.regexp_count("text", F.lit(r"\S+")).alias("tokens"),
+    scored = model.transform(docs.select("doc_id", word_count(F.col("text")).alias("tokens"),
                                          words(F.col("text")).alias("words")))
     scored = scored.withColumn("p", vector_to_array("probability"))
     # A domain that no training row showed may be missing from the model.
-    return scored.select("doc_id", F.greatest("tokens", F.lit(1)).cast("long").alias("tokens"),
+    return scored.select("doc_id", F.greatest("tokens", F.lit(1)).alias("tokens"),
                          *[F.coalesce(F.get("p", F.lit(k)), F.lit(0.0)).alias(f"p{k}") for k in range(len(domains))])
 
 
@@ -131,15 +139,17 @@ def mix(docs: DataFrame, labelled: DataFrame, weights: Mapping[str, float], id_c
     """Rates that mix ``docs`` to ``weights`` (token share wanted of each domain).
 
     One row per input row: doc_id, tokens, a probability per domain and ``rate``. A text
-    without words counts one token and gets the classifier's prior. An empty table gives
-    no rows. Other columns are ignored.
+    without words counts one token and gets the classifier's prior. With labels of fewer
+    than two domains there is nothing to tell apart: all domains are equally likely and
+    every rate is 1. Other columns are ignored.
     """
     domains = list(weights)
     texts = id_and_text(docs, id_col, text_col)
-    if texts.isEmpty():
-        return texts.select("doc_id", F.lit(1).cast("long").alias("tokens"),
-                            *[F.lit(0.0).alias(d) for d in domains], F.lit(1.0).alias("rate"))
-    scored = materialize(domain_posteriors(texts, fit_domains(texts, labelled, domains), domains), "domains")
+    model = fit_domains(texts, labelled, domains)
+    if model is None:
+        return texts.select("doc_id", F.greatest(word_count(F.col("text")), F.lit(1)).alias("tokens"),
+                            *[F.lit(1 / len(domains)).alias(d) for d in domains], F.lit(1.0).alias("rate"))
+    scored = materialize(domain_posteriors(texts, model, domains), "domains")
     return fit_rates(scored, weights).withColumnsRenamed({f"p{k}": d for k, d in enumerate(domains)})
 
 

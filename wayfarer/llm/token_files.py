@@ -36,33 +36,34 @@ def compress(ids: np.ndarray, end_id: int, share: float = RULE_SHARE) -> tuple[n
     symbols, rules = ids.astype(np.uint32), []
     least = max(4, int(len(ids) * share))
     while len(symbols) > 1:
-        pairs = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
-        slots = (pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _SLOTS)).astype(np.int32)
-        slots[symbols[:-1] == end_id] = 1 << _SLOTS
+        left, right = symbols[:-1], symbols[1:]
+        slots = (left * np.uint32(0x9E3779B1) + right * np.uint32(0x85EBCA77)) >> np.uint32(32 - _SLOTS)
+        slots[left == end_id] = 1 << _SLOTS
         counts = np.bincount(slots, minlength=(1 << _SLOTS) + 1)
         counts[-1] = 0
         frequent = np.flatnonzero(counts >= least)
         if not len(frequent):
             break
-        sample = np.zeros((1 << _SLOTS) + 1, np.uint64)
-        sample[slots] = pairs
+        sample = np.zeros((1 << _SLOTS) + 1, np.int32)  # where a pair of each slot stands
+        sample[slots] = np.arange(len(slots), dtype=np.int32)
         chosen, lefts, rights = np.zeros((1 << _SLOTS) + 1, np.uint32), set(), set()
         before = len(rules)
         for slot in frequent[np.argsort(-counts[frequent], kind="stable")].tolist():
-            left, right = divmod(int(sample[slot]), 1 << 32)
+            a, b = int(left[sample[slot]]), int(right[sample[slot]])
             # Pairs replaced together must not overlap: no symbol both ends one and starts another.
-            if left in rights or right in lefts or left == right and (left in lefts or right in rights):
+            if a in rights or b in lefts or a == b and (a in lefts or b in rights):
                 continue
-            lefts.add(left)
-            rights.add(right)
+            lefts.add(a)
+            rights.add(b)
             chosen[slot] = first + len(rules)
-            rules.append((left, right))
+            rules.append((a, b))
         at = np.flatnonzero(chosen[slots])
-        at = at[sample[slots[at]] == pairs[at]]
+        like = sample[slots[at]]
+        at = at[(left[at] == left[like]) & (right[at] == right[like])]
         # A run of one repeated id overlaps with itself: take every second pair of the run.
         run_start = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) != 1, np.arange(len(at)), 0))
         at = at[(np.arange(len(at)) - run_start) % 2 == 0]
-        if len(at) < least:  # only the hash table made these pairs look frequent
+        if len(at) < least:  # only the shared slots made these pairs look frequent
             del rules[before:]
             break
         symbols[at] = chosen[slots[at]]

@@ -14,8 +14,8 @@ import re
 from array import array
 from unicodedata import is_normalized
 
-#: Words, and as many letter runs, whose ids a worker remembers (about 200 MB in all).
-REMEMBERED = 700_000
+#: Words, and as many letter runs, whose ids a worker remembers (about 300 MB in all).
+REMEMBERED = 1_000_000
 
 # Python counts these as white space; Unicode does not.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
