@@ -28,7 +28,24 @@ NIGHTS = [
 ]
 
 
-def test_night_counts(spark):
+@pytest.fixture(params=["UTC", "America/New_York", "America/Havana"])
+def zone(spark, request):
+    """Stay times are wall-clock values, so no zone may change a count."""
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", request.param)
+    yield request.param
+    spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_nights_over_clock_changes(spark, zone):
+    rows = spark.createDataFrame([("2024-03-10 02:30:00", "2024-03-11 02:30:00"),
+                                  ("2023-03-11 15:00:00", "2023-03-12 12:30:00")], "ci string, co string")
+    ci, co = parse_time_text(F.col("ci")), parse_time_text(F.col("co"))
+    got = rows.select(elapsed_nights(ci, co), realistic_nights(ci, co)).collect()
+    assert [tuple(r) for r in got] == [(1, 1), (0, 2)]
+
+
+def test_night_counts(spark, zone):
     rows = spark.createDataFrame([(CHECK_IN, out) for out, _, _ in NIGHTS], "ci string, co string")
     ci, co = parse_time_text(F.col("ci")), parse_time_text(F.col("co"))
     got = rows.select("co", elapsed_nights(ci, co).alias("e"), realistic_nights(ci, co).alias("r")).collect()

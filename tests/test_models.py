@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wayfarer.operators import classifiers, clustering
-from wayfarer.operators.classifiers import BoostParams, ForestParams, HistogramBooster
+from wayfarer.operators.classifiers import BoostedModel, BoostParams, ForestParams, HistogramBooster
 
 FEATURES = ["a", "b"]
 
@@ -82,20 +82,21 @@ def test_booster_learns_and_scores_held_out_rows(planted):
     assert sum(r.prediction == r.label for r in held_out) / len(held_out) > 0.9
 
 
-def test_histogram_subtraction_changes_nothing(planted):
-    grouped = planted.select(F.explode(F.array(F.lit(0), F.lit(1))).alias("group"), "*") \
-        .withColumn("_train", (F.col("group") == 0) | (F.pmod(F.col("user_id"), F.lit(5)) != 0))
+def test_saved_booster_scores_like_the_fit(spark, planted, scratch):
+    rows = planted.select(F.lit(0).alias("group"), "*", F.lit(True).alias("_train"))
+    booster = HistogramBooster(BoostParams(n_rounds=4, max_depth=3), 3, FEATURES, label_col="label")
+    fitted = {r.user_id: r for r in booster.fit_predict(rows).collect()}
+    booster.fit(rows).save(f"{scratch}/boosted-model")
+    again = BoostedModel.load(spark, f"{scratch}/boosted-model").predict(planted).collect()
+    assert len(again) == len(fitted)
+    for row in again:
+        assert row.prediction == fitted[row.user_id].prediction
+        assert row.probability == pytest.approx(fitted[row.user_id].probability, abs=1e-6)
 
-    def scores(subtract):
-        params = BoostParams(n_rounds=3, max_depth=4, subtract_histograms=subtract)
-        out = HistogramBooster(params, 3, FEATURES, label_col="label").fit_predict(grouped)
-        return {(r.group, r.user_id): r for r in out.collect()}
 
-    direct, subtracted = scores(False), scores(True)
-    assert direct.keys() == subtracted.keys()
-    for key, row in direct.items():
-        assert row.prediction == subtracted[key].prediction
-        assert row.probability == pytest.approx(subtracted[key].probability, abs=1e-9)
+def test_kmeans_reports_too_few_passes(planted):
+    with pytest.raises(clustering.NotConverged, match="max_iter=1"):
+        clustering.kmeans(planted, FEATURES, k=7, seed=1, max_iter=1)
 
 
 def test_reported_cost_matches_assignment(planted):

@@ -116,6 +116,17 @@ def test_dry_run_writes_nothing(spark, small, scratch):
     assert all(r["success"] for r in run.rules)
 
 
+def test_runs_after_a_dry_run_see_new_sessions(spark, small, scratch):
+    data = f"{scratch}/changing-exports"
+    for name in ("users", "flights", "hotels", "sessions"):
+        spark.read.parquet(f"{small}/{name}.parquet").write.parquet(f"{data}/{name}.parquet")
+    before = user_model.run_perk_assignment(spark, data, dry_run=True, k=2, min_sessions=3).rows.count()
+    sessions = spark.read.parquet(f"{small}/sessions.parquet").where(F.pmod("user_id", F.lit(2)) == 0)
+    sessions.write.mode("overwrite").parquet(f"{data}/sessions.parquet")
+    after = user_model.run_perk_assignment(spark, data, out_dir=f"{scratch}/after-dry", k=2, min_sessions=3)
+    assert after.rows.count() == user_model.user_features(spark, data, min_sessions=3).count() < before
+
+
 def test_published_run_writes_three_tables(spark, small, scratch):
     out = f"{scratch}/published-run"
     run = user_model.run_perk_assignment(spark, small, out_dir=out, run_id="r1")

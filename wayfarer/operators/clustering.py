@@ -78,6 +78,10 @@ def label_nearest(df: DataFrame, columns, centres, label_col: str = "cluster",
     return out.drop("_nearest")
 
 
+class NotConverged(RuntimeError):
+    """k-means used up its passes before its centres settled."""
+
+
 class TooFewRows(ValueError):
     """Fewer rows than requested clusters."""
 
@@ -127,14 +131,16 @@ def _same_points(a, b, rel: float = 1e-12) -> bool:
 
 
 def kmeans(df: DataFrame, columns, k: int = 4, seed: int = 42, max_iter: int = 300,
-           label_col: str = "cluster", key: str = "user_id", max_refinements: int = 100) -> KMeansResult:
+           label_col: str = "cluster", key: str = "user_id") -> KMeansResult:
     """Euclidean k-means with every row nearest to its own cluster's mean.
 
     Spark ML fits the model (k-means|| start, ``tol=0`` so it stops only when
     no centre moves). Lloyd passes then confirm the fixed point: each pass
     labels rows by nearest centre and recomputes means, and stops when the
     means equal the centres. An empty cluster is re-seeded with the row
-    farthest from its centre. Clusters are numbered by sorted centre, so the
+    farthest from its centre. All passes, the fit's and these, count towards
+    ``max_iter``; if they run out before the means settle, ``NotConverged`` is
+    raised instead of returning labels that are not final. Clusters are numbered by sorted centre, so the
     numbering does not depend on the fit's internal order. The input is
     hash-partitioned by ``key`` and sorted, which makes the fit repeatable for
     a given partition count.
@@ -150,6 +156,7 @@ def kmeans(df: DataFrame, columns, k: int = 4, seed: int = 42, max_iter: int = 3
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="_features",
                    predictionCol="_fit_label").fit(assembled)
     centres = [list(map(float, c)) for c in model.clusterCenters()]
+    passes = model.summary.numIter
     while len(centres) < k:
         centres.append(centres[-1])
     refinements = 0
@@ -163,8 +170,10 @@ def kmeans(df: DataFrame, columns, k: int = 4, seed: int = 42, max_iter: int = 3
                 point = _farthest_row(labelled, columns, centres, label_col, taken)
                 means[i] = point
                 taken.add(tuple(point))
-        if _same_points(means, centres) or refinements >= max_refinements:
+        if _same_points(means, centres):
             break
+        if passes + refinements >= max_iter:
+            raise NotConverged(f"k-means with k={k} still moves after max_iter={max_iter} passes; allow more")
         centres = means
         refinements += 1
     order = sorted(range(k), key=lambda i: tuple(centres[i]))

@@ -14,7 +14,7 @@ def assign_perks(df: DataFrame, mapping=USER_MODEL_PERKS, label_col: str = "clus
     A missing label column is an error, not a column of `Unknown`.
     """
     if label_col not in df.columns:
-        raise ValueError(f"{label_col} column missing from features")
+        raise ValueError(f"no segment column {label_col!r}; the table has {df.columns}")
     return df.withColumn(perk_col, perk_of(F.col(label_col), mapping))
 
 

@@ -74,12 +74,15 @@ def run_perk_assignment(spark: SparkSession, data_dir: str, out_dir: str | None
     run_id = run_id or default_run_id()
     tables = load_raw_tables(spark, data_dir, fmt)
     feats = build_user_features(tables, min_sessions, start_date)
-    if not dry_run:
-        feats = materialize(feats, f"user-features-{run_id}")
-    else:
-        feats = feats.persist()
-    rules = quality.validate(feats, quality.USER_FEATURE_RULES)
-    result = cluster_users(feats, k=k, seed=seed)
+    feats.persist()
+    try:
+        rules = quality.validate(feats, quality.USER_FEATURE_RULES)
+        # The published tables must agree with each other, so they all start from one stored copy.
+        stored = feats if dry_run else materialize(feats, f"user-features-{run_id}")
+        result = cluster_users(stored, k=k, seed=seed)
+    finally:
+        # A later run in the same session has to see the tables as they are then.
+        feats.unpersist()
     rows = assign_perks(result.labels).select(
         "user_id", "total_sessions", "total_nights", "avg_discount_rate", "total_bookings",
         F.col("cluster_id").cast("int"), "perk")

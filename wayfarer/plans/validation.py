@@ -88,16 +88,18 @@ def boosting_groups(assigned: DataFrame, n_splits: int) -> DataFrame:
             .select("group", KEY, LABEL, "_train", *FEATURES))
 
 
-def held_out(scored: DataFrame, assigned: DataFrame) -> DataFrame:
-    """Test-row predictions of a boosting pass, with each row's repeat and label."""
-    rows = scored.where(~F.col("_train")).select(KEY, F.col("group").alias("fold"), "probability", "prediction")
-    return rows.join(assigned.select(KEY, "fold", "repeat", LABEL), [KEY, "fold"])
+def held_out(scored: DataFrame, n_splits: int) -> DataFrame:
+    """Test-row predictions of a boosting pass; folds are numbered through, so the repeat follows from the fold."""
+    return scored.where(~F.col("_train")).select(
+        KEY, F.col("group").alias("fold"), "probability", "prediction",
+        F.floor(F.col("group") / n_splits).cast("int").alias("repeat"), LABEL)
 
 
 def boosting_cv(assigned: DataFrame, params: BoostParams, n_splits: int, depth_of_fold=None) -> DataFrame:
     """Held-out boosted-tree predictions for every fold, all folds grown together."""
     booster = HistogramBooster(params, N_CLASSES, FEATURES, label_col=LABEL, key=KEY, depth_of=depth_of_fold)
-    return held_out(booster.fit_predict(boosting_groups(assigned, n_splits)), assigned)
+    base = assigned.where(F.col("repeat") == 0)
+    return held_out(booster.fit_predict(boosting_groups(assigned, n_splits), base), n_splits)
 
 
 def per_fold_metrics(predictions: DataFrame, with_auc: bool = False) -> DataFrame:
@@ -233,7 +235,7 @@ def boosting_grid_search(spark: SparkSession, rows: DataFrame, depths=BOOSTING_D
                          subsample=base.subsample, seed=base.seed)
     booster = HistogramBooster(params, N_CLASSES, FEATURES, label_col=LABEL, key=KEY, depth_of=depth_of)
     scored = _scores_of(booster.fit_predict(grouped))
-    predictions = held_out(scored.where(F.col("group") < refit_base), assigned)
+    predictions = held_out(scored.where(F.col("group") < refit_base), n_splits)
     scores = materialize(_grid_scores(predictions, n_splits), "boosting-grid")
     result = GridResult(scores, _choose(scores))
     refitted = scored.where(F.col("group") == refit_base + result.chosen) if refit else None
