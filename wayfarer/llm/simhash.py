@@ -96,6 +96,7 @@ def plan_search(sample: np.ndarray, count: int, distance: int) -> list[tuple[lis
     expect within it, and dynamic programming shares the allowances out. ``count`` only
     affects the work, never the result.
     """
+    count = max(count, 1)  # without any work to weigh, the costliest plan would look as good as the best
     best: tuple[float, list] = (np.inf, [])
     rolled = sample[np.roll(np.arange(len(sample)), 1)] if len(sample) else sample
     for parts in range(1, distance + 2):
