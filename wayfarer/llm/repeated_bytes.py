@@ -8,14 +8,12 @@ names that repeat are compared in full.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from wayfarer.llm.common import id_and_text, materialize, read_documents
-from wayfarer.llm.repeats import Units, anchors, covered_symbols, covered_windows
+from wayfarer.llm.common import id_and_text, read_documents
+from wayfarer.llm.repeats import Units, cut_repeats
 
 WINDOW = 100
 #: Every number below the period is the difference of two of these, modulo the period.
@@ -27,8 +25,14 @@ def byte_symbols(text: str) -> np.ndarray:
     return (np.frombuffer(text.encode(), np.uint8).astype(np.uint64) + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93)
 
 
-def sampled(count: int) -> np.ndarray:
-    return np.flatnonzero(np.isin(np.arange(PERIOD), COVER)[np.arange(count) % PERIOD])
+def sampled(offset: np.ndarray) -> np.ndarray:
+    return np.isin(np.arange(PERIOD), COVER)[offset % PERIOD]
+
+
+def _cut(text: str, repeated: np.ndarray) -> tuple[int, int, int, bytes]:
+    data = np.frombuffer(text.encode(), np.uint8)
+    runs = np.diff(repeated, prepend=False) & repeated
+    return len(data), int(repeated.sum()), int(runs.sum()), data[~repeated].tobytes()
 
 
 def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id",
@@ -38,35 +42,16 @@ def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW, id_col: str = "
     Earlier means in a document with a smaller id, or sooner in the same one; strings may
     overlap and are judged on the input. One row per input row: doc_id, n_bytes, n_removed,
     n_spans (maximal removed runs) and kept, the remaining bytes, which may end in half a
-    character. A null text is empty. Ids must be unique and not null. Other columns are
+    character. A null text is empty. Ids must be unique integers and not null. Other columns are
     ignored.
     """
     if window < PERIOD:
         raise ValueError(f"window must be at least {PERIOD}")
-    docs = id_and_text(docs, id_col, text_col)
-    units = Units(byte_symbols, window, window - PERIOD + 1)
-    names = anchors(docs, units, sampled)
-    repeated = materialize(names.groupBy("name").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("name"),
-                           "repeated-names")
-    hits = names.join(repeated, "name", "left_semi").select("doc_id", "start")
-    covered = covered_windows(docs, hits, units, within=True)
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for text, starts in zip(batch.column("text"), batch.column("covered"), strict=True):
-                data = np.frombuffer(text.as_py().encode(), np.uint8)
-                gone = covered_symbols(starts.as_py(), window, len(data))
-                rows.append((len(data), int(gone.sum()), int((np.diff(gone, prepend=False) & gone).sum()),
-                             data[~gone].tobytes()))
-            columns = [*zip(*rows, strict=True)] or [[], [], [], []]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *(pa.array(c, pa.int64()) for c in columns[:3]),
-                 pa.array(columns[3], pa.binary())], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
-
-    key = docs.schema["doc_id"].dataType.simpleString()
-    return docs.join(covered, "doc_id", "left").mapInArrow(
-        cut, f"doc_id {key}, n_bytes long, n_removed long, n_spans long, kept binary")
+    units = Units(byte_symbols, window, window - PERIOD + 1, indexed=sampled, rolling=False, within=True)
+    return cut_repeats(id_and_text(docs, id_col, text_col), units, _cut,
+                       pa.schema({"n_bytes": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64(),
+                                  "kept": pa.binary()}),
+                       "n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def deduplicate_bytes(spark: SparkSession, data_dir: str) -> DataFrame:

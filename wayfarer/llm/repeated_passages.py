@@ -7,14 +7,12 @@ extended to the maximal exact repeats of at least one window.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from wayfarer.llm.common import id_and_text, materialize, read_documents
-from wayfarer.llm.repeats import Units, anchors, covered_symbols, covered_windows
+from wayfarer.llm.common import id_and_text, read_documents
+from wayfarer.llm.repeats import Units, cut_repeats
 
 WINDOW = 13
 
@@ -26,42 +24,25 @@ def word_symbols(text: str) -> np.ndarray:
     return np.array([*map(xxh64_intdigest, text.encode().split())], np.uint64)
 
 
+def _cut(text: str, repeated: np.ndarray) -> tuple[int, int, str]:
+    words = text.encode().split()
+    kept = [word for word, gone in zip(words, repeated.tolist(), strict=True) if not gone]
+    return len(words), len(words) - len(kept), b" ".join(kept).decode()
+
+
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id",
                              text_col: str = "text") -> DataFrame:
     """Remove every word in a run of ``window`` words that also starts in a document with a smaller id.
 
     Runs are judged on the input, not on what is left. One row per input row: doc_id,
     n_words, n_removed and kept_text, the other words joined by blanks. A null text has no
-    words. Ids must be unique and not null. Other columns are ignored.
+    words. Ids must be unique integers and not null. Other columns are ignored.
     """
-    docs = id_and_text(docs, id_col, text_col)
-    units = Units(word_symbols, window, (window + 1) // 2)
-    rolling = anchors(docs, units)
-    blocks = anchors(docs, units, lambda count: np.arange(0, count, units.block))
-    index = materialize(blocks.groupBy("name").agg(F.min("doc_id").alias("first")), "reference-blocks")
-    probes = materialize(rolling.join(index, "name").where("first < doc_id").select("doc_id", "start", "name"), "hits")
-    # The blocks that were hit: the texts that hold them first have to be compared as well.
-    sources = blocks.join(probes.select("name").distinct(), "name", "left_semi").select("doc_id", "start")
-    hits = probes.select("doc_id", "start").unionByName(sources)
-    # Repeats inside one document don't count here, so only windows of earlier documents do.
-    covered = covered_windows(docs, hits, units, within=False)
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for text, starts in zip(batch.column("text"), batch.column("covered"), strict=True):
-                words = text.as_py().encode().split()
-                gone = covered_symbols(starts.as_py(), window, len(words))
-                rows.append((len(words), int(gone.sum()),
-                             b" ".join([w for w, g in zip(words, gone.tolist(), strict=True) if not g]).decode()))
-            columns = [*zip(*rows, strict=True)] or [[], [], []]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()),
-                 pa.array(columns[2], pa.string())], ["doc_id", "n_words", "n_removed", "kept_text"])
-
-    key = docs.schema["doc_id"].dataType.simpleString()
-    return docs.join(covered, "doc_id", "left").mapInArrow(
-        cut, f"doc_id {key}, n_words long, n_removed long, kept_text string")
+    block = (window + 1) // 2
+    units = Units(word_symbols, window, block, indexed=lambda offset: offset % block == 0, rolling=True, within=False)
+    return cut_repeats(id_and_text(docs, id_col, text_col), units, _cut,
+                       pa.schema({"n_words": pa.int64(), "n_removed": pa.int64(), "kept_text": pa.string()}),
+                       "n_words long, n_removed long, kept_text string")
 
 
 def deduplicate_passages(spark: SparkSession, data_dir: str) -> DataFrame:
