@@ -177,7 +177,9 @@ def _earlier_windows(docs: DataFrame, hits: DataFrame, units: Units, groups: int
         at = group.windows(_unpack_all(found.column("names"))[0])
         if not len(at):
             return _table([], ["part", "bucket", "names", "first"], [pa.int64(), pa.int64(), pa.binary(), pa.binary()])
-        names, first = np.unique(window_names(group.symbols, units.window)[at], return_index=True)
+        named = window_names(group.symbols, units.window)[at]
+        first = np.sort(np.unique(named, return_index=True)[1])  # in text order, document ids pack to almost nothing
+        names = named[first]
         doc = group.docs.column("doc_id").to_numpy()[group.text[at[first]]].astype(np.int64)
         # Names meet only within a bucket, so the second hash makes them longer than 64 bits.
         bucket = (window_names(group.symbols, units.window, 1)[at[first]] % np.uint64(groups)).astype(np.int64)
