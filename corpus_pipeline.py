@@ -1,7 +1,7 @@
 """Turn a raw ``documents`` table into packed training sequences.
 
 Stages, in order: drop junk, drop exact copies, keep one document of each group of near
-copies, drop toxic text while mixing to target weights, and pack what is left. Every
+copies, thin out toxic text to the share it may have, and pack what is left. Every
 stage is stored before the next one reads it, so a lost executor costs one stage at most.
 """
 
@@ -14,7 +14,7 @@ from wayfarer.session import materialize
 
 #: Documents less likely than this to be of good quality are dropped.
 QUALITY_THRESHOLD = 0.3
-#: Token shares wanted. Documents whose rate rounds to zero are dropped.
+#: Token shares of the mix. All clean text stays, and toxic text up to its share.
 WEIGHTS = {"clean": 0.98, "toxic": 0.02}
 
 
@@ -44,7 +44,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     labelled = _labels(spark, sf_dir).select(
         "doc_id", F.when(F.col("toxic") == 1, "toxic").when(F.col("toxic") == 0, "clean").alias("domain"))
-    return _without(docs, mixing.mix(docs, labelled, WEIGHTS).where("rate < 0.5"))
+    rates = mixing.mix(docs, labelled, WEIGHTS, at_most=["toxic"])
+    return _without(docs, rates.where(~mixing.drawn(F.col("rate"), F.col("doc_id"))))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from wayfarer.llm import exact_dedup, fingerprints, mixing, packing, quality, repeated_bytes, repeated_passages
 from wayfarer.llm import sharding, simhash, token_files
 from wayfarer.llm.tokenizing import WordTokenizer, tokenizer_file
@@ -178,6 +179,20 @@ def test_mixing_reaches_its_targets(spark):
     assert mixing.mix(docs, labelled.limit(0), {"a": 1.0, "b": 1.0}).where("rate != 1").isEmpty()
 
 
+@pytest.mark.parametrize("toxic", [0.001, 0.02, 0.12])
+def test_pipeline_keeps_clean_text_however_rare_toxic_text_is(spark, scratch, toxic):
+    # Invented texts: "vile" and "nasty" stand for toxic words.
+    count, bad = 4000, round(4000 * toxic)
+    docs = spark.range(count).select(F.col("id").alias("doc_id"), F.concat(
+        F.when(F.col("id") < bad, "vile nasty").otherwise("kind words"), F.lit(" word"), F.col("id") % 7).alias("text"))
+    folder = f"{scratch}/toxic-{toxic}"
+    docs.select("doc_id", (F.col("doc_id") < bad).cast("int").alias("toxic")).write.parquet(f"{folder}/labels.parquet")
+    kept = corpus_pipeline.mix_to_weights(spark, docs, folder)
+    clean, left = kept.agg(F.count_if(F.col("doc_id") >= bad), F.count_if(F.col("doc_id") < bad)).first()
+    assert clean == count - bad
+    assert left == pytest.approx(min(bad, 0.02 / 0.98 * clean), rel=0.25)
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     for operator in (exact_dedup.exact_duplicates, simhash.near_duplicates, packing.pack_texts,

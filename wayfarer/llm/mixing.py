@@ -8,7 +8,7 @@ A rate is how often a document should be seen: 0.2 is one chance in five, 2 is t
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -102,10 +102,12 @@ def rate_after(steps: list[list[float]], count: int) -> Column:
 
 
 def fit_rates(scored: DataFrame, weights: Mapping[str, float], tolerance: float = 1e-3,
-              max_steps: int = 500) -> DataFrame:
+              max_steps: int = 500, at_most: Collection[str] = ()) -> DataFrame:
     """Add the ``rate`` of every document of ``domain_posteriors``, which should be a stored table.
 
-    The mix is the largest one that needs no domain more than once. Each step sums one
+    The mix is the largest one that needs no domain more than once. The weights of the
+    domains in ``at_most`` are upper bounds: such a domain may be scarcer than its weight,
+    and the mix does not shrink for it. Each step sums one
     value per domain over all documents. With every domain's error taken relative to its
     present size a step length of 1 never overshoots. Steps end when no domain's total
     changes by more than ``tolerance`` of its target; running out of steps is an error.
@@ -120,23 +122,25 @@ def fit_rates(scored: DataFrame, weights: Mapping[str, float], tolerance: float
     present = totals(F.lit(1.0))
     if not any(present):
         return scored.withColumn("rate", F.lit(1.0))
-    if any(s > 0 and p <= 0 for s, p in zip(share, present, strict=True)):
+    wanted = [(s, p) for d, s, p in zip(weights, share, present, strict=True) if s > 0 and d not in at_most]
+    if not wanted or any(p <= 0 for _, p in wanted):
         raise ValueError(f"no document can belong to some of the wanted domains {list(weights)}")
-    size = min(p / s for p, s in zip(present, share, strict=True) if s > 0)
+    size = min(p / s for s, p in wanted)
+    goals = [min(s * size, p) if d in at_most else s * size for d, s, p in zip(weights, share, present, strict=True)]
     steps, last = [], present
     while len(steps) < max_steps:
-        steps.append([(t - s * size) / p if p > 0 else 0.0 for t, s, p in zip(last, share, present, strict=True)])
+        steps.append([(t - g) / p if p > 0 else 0.0 for t, g, p in zip(last, goals, present, strict=True)])
         now = totals(rate_after(steps, count))
-        if all(abs(a - b) <= tolerance * max(s * size, 1e-9 * size)
-               for a, b, s in zip(now, last, share, strict=True)):
+        if all(abs(a - b) <= tolerance * max(g, 1e-9 * size)
+               for a, b, g in zip(now, last, goals, strict=True)):
             return scored.withColumn("rate", rate_after(steps, count))
         last = now
     raise RuntimeError(f"the rates still change after max_steps={max_steps} steps")
 
 
 def mix(docs: DataFrame, labelled: DataFrame, weights: Mapping[str, float], id_col: str = "doc_id",
-        text_col: str = "text") -> DataFrame:
-    """Rates that mix ``docs`` to ``weights`` (token share wanted of each domain).
+        text_col: str = "text", at_most: Collection[str] = ()) -> DataFrame:
+    """Rates that mix ``docs`` to ``weights`` (token share wanted of each domain, or allowed if in ``at_most``).
 
     One row per input row: doc_id, tokens, a probability per domain and ``rate``. A text
     without words counts one token and gets the classifier's prior. With labels of fewer
@@ -150,7 +154,15 @@ def mix(docs: DataFrame, labelled: DataFrame, weights: Mapping[str, float], id_c
         return texts.select("doc_id", F.greatest(word_count(F.col("text")), F.lit(1)).alias("tokens"),
                             *[F.lit(1 / len(domains)).alias(d) for d in domains], F.lit(1.0).alias("rate"))
     scored = materialize(domain_posteriors(texts, model, domains), "domains")
-    return fit_rates(scored, weights).withColumnsRenamed({f"p{k}": d for k, d in enumerate(domains)})
+    return fit_rates(scored, weights, at_most=at_most).withColumnsRenamed({f"p{k}": d for k, d in enumerate(domains)})
+
+
+def drawn(rate: Column, doc_id: Column) -> Column:
+    """Whether a document seen once at most is kept at this rate: 0.2 keeps one in five.
+
+    The draw is a hash of the id, so it comes out the same every time.
+    """
+    return F.pmod(F.xxhash64(F.lit("draw"), doc_id), F.lit(1 << 30)) < rate * F.lit(1 << 30)
 
 
 def labelled_domains(spark: SparkSession, data_dir: str) -> DataFrame:
