@@ -162,6 +162,16 @@ def test_fingerprints_follow_edits(spark):
     assert near[0] == 1.0 and near[1] > 0.8 and near[1] > near[2] > near[3] == 0.0
 
 
+def test_fingerprints_tell_short_texts_apart(spark):
+    # Invented words: of six pairs of neighbours, the first three are shared.
+    rows = [(" ".join(f"{w}{i}" for w in "abcdef"), " ".join(f"{w}{i}" for w in "abcdxy")) for i in range(300)]
+    both = fingerprints.add_sketch(fingerprints.add_sketch(spark.createDataFrame(rows, "a string, b string"), "a", "sa"), "b", "sb")
+    mean, spread, none = both.select(fingerprints.likeness(F.col("sa"), F.col("sb")).alias("near")).agg(
+        F.avg("near"), F.stddev("near"), F.avg((F.col("near") == 0).cast("int"))).first()
+    assert mean == pytest.approx(3 / 9 * 2 / 8, abs=0.01)  # both first picks of nine must be shared
+    assert spread < 0.05 and none < 0.05
+
+
 def test_quality_on_held_out_documents(spark, data_root):
     rows = quality.score_documents(spark, f"{data_root}/sf0.1").where("held_out")
     labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet").where("quality is not null")

@@ -1,9 +1,11 @@
 """Order MinHash fingerprints: how alike two texts are, down to the order of their words.
 
 Every pair of neighbouring words is a k-mer, numbered by its occurrence so that
-repeats count. A fingerprint has ``SIGNATURES`` values. For each one a different
-starting point on the ring of hash values picks the next ``2`` k-mers; they are put
-back in text order and hashed together. A value agrees between two texts only if both
+repeats count. A fingerprint has ``SIGNATURES`` values. Each one has its own random order
+of all k-mers and picks the first ``2``; they are put back in text order and hashed
+together. An order begins with the k-mers of its own slice of the hash range, and the
+others follow by a hash of their own. So a long text, which fills every slice, needs no
+further hashes, and a short one is still compared in independent orders. A value agrees between two texts only if both
 hold the same k-mers in the same order, so moved or rewritten passages lower the share
 of equal values, as they raise the edit distance.
 
@@ -17,6 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from wayfarer.llm.common import id_and_text, materialize, read_documents
 
 SIGNATURES = 64
+#: The top bits of a hash name its slice, one for each fingerprint value.
+_SLICE_BITS = SIGNATURES.bit_length() - 1
 #: The low bits of a packed value hold the word's place in the text, the high bits a hash.
 _PLACE_BITS = 24
 _PLACE = (1 << _PLACE_BITS) - 1
@@ -62,12 +66,23 @@ def add_sketch(rows: DataFrame, text: str, out: str) -> DataFrame:
     rows = rows.withColumn(unique, F.sort_array(F.transform(F.col(kmers), numbered)))
     size = F.size(unique)
 
+    def own(kmer: Column, k: Column) -> Column:
+        return F.shiftright(kmer, 64 - _SLICE_BITS) + SIGNATURES // 2 == k
+
+    def rehashed(k: Column) -> Column:
+        """All k-mers in the order of value ``k``: negative numbers for those of its own slice."""
+        return F.sort_array(F.transform(F.col(unique), lambda kmer: _packed(F.when(
+            own(kmer, k), F.xxhash64(_hash_part(kmer), k).bitwiseOR(F.lit(-2 ** 63))).otherwise(
+            F.xxhash64(_hash_part(kmer), k).bitwiseAND(F.lit(2 ** 63 - 1))), kmer)))
+
     def signature(k: Column) -> Column:
         start = (k.cast("long") - SIGNATURES // 2) * (2 ** 64 // SIGNATURES)
         below = F.aggregate(F.col(powers), F.lit(0), lambda at, step: F.when(
             (at + step <= size) & (F.get(F.col(unique), at + step - 1) < start), at + step).otherwise(at))
-        return F.transform(F.array(below), lambda at: _ordered(
-            F.get(F.col(unique), at % size), F.get(F.col(unique), (at + 1) % size)))[0]
+        first = F.transform(F.array(below), lambda at: F.when(
+            own(F.get(F.col(unique), at + 1), k), F.slice(F.col(unique), at + 1, 2)).otherwise(rehashed(k)))
+        return F.transform(first, lambda kmers: _ordered(
+            F.get(kmers, F.lit(0)), F.get(kmers, F.least(F.lit(1), size - 1))))[0]
 
     def _ordered(a: Column, b: Column) -> Column:
         forward = a.bitwiseAND(F.lit(_PLACE)) <= b.bitwiseAND(F.lit(_PLACE))
