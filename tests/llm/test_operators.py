@@ -114,6 +114,19 @@ def test_grammar_expands_to_the_same_ids():
     assert len(symbols) < 700
 
 
+def test_pairs_get_rules_in_large_blocks_too():
+    ids = np.random.default_rng(5).integers(3, 40_000, 200_000).astype(np.uint32)
+    ids[::50] = 2
+    for k in range(5):  # one passage, five times
+        ids[k * 30_000 + 1:k * 30_000 + 41] = np.arange(50_000, 50_040)
+    symbols, rules, first = token_files.compress(ids, end_id=2)
+    grammar = token_files.Grammar(rules, first)
+    assert (grammar.expand(symbols) == ids).all()
+    assert not np.isin(np.arange(50_000, 50_040), symbols).any()
+    starts = np.flatnonzero(ids == 2)[:-1] + 1
+    assert np.isin(starts, np.cumsum(grammar.lengths[symbols])).all()  # no symbol spans two documents
+
+
 @pytest.mark.parametrize("kind", ["words", "bytes"])
 def test_repeats_against_brute_force(docs, kind):
     operator = {"words": repeated_passages.remove_repeated_passages, "bytes": repeated_bytes.remove_repeated_bytes}[kind]

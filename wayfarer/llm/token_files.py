@@ -22,67 +22,74 @@ from wayfarer.session import scratch_path
 
 #: Ids in a block, give or take one document.
 BLOCK_IDS = 1_000_000
-#: A pair is worth a rule if it occurs this often per id of the block.
-RULE_SHARE = 1 / 1000
-_SLOTS = 16  # bits of the hash table in which pairs are counted
+#: A pair gets a rule if it occurs this often. A rule takes 12 bytes and saves up to 4 each time.
+LEAST_COUNT = 4
 
 
-def compress(ids: np.ndarray, end_id: int, share: float = RULE_SHARE) -> tuple[np.ndarray, np.ndarray, int]:
+def compress(ids: np.ndarray, end_id: int, least: int = LEAST_COUNT) -> tuple[np.ndarray, np.ndarray, int]:
     """Symbols, rules (one pair per row) and the first new symbol, for one block.
 
-    No pair starts with ``end_id``, so documents never share a symbol.
+    Ends when no pair occurs ``least`` times. No pair starts with a symbol that ends in
+    ``end_id``, so documents never share a symbol.
     """
     first = int(ids.max(initial=end_id)) + 1
-    symbols, rules = ids.astype(np.uint32), []
-    least = max(4, int(len(ids) * share))
-    while len(symbols) > 1:
-        pairs = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
-        slots = (pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _SLOTS)).astype(np.int32)
-        slots[symbols[:-1] == end_id] = 1 << _SLOTS
-        counts = np.bincount(slots, minlength=(1 << _SLOTS) + 1)
-        counts[-1] = 0
-        frequent = np.flatnonzero(counts >= least)
-        if not len(frequent):
-            break
-        sample = np.zeros((1 << _SLOTS) + 1, np.uint64)
-        sample[slots] = pairs
-        chosen, lefts, rights = np.zeros((1 << _SLOTS) + 1, np.uint32), set(), set()
-        before = len(rules)
-        for slot in frequent[np.argsort(-counts[frequent], kind="stable")].tolist():
-            left, right = divmod(int(sample[slot]), 1 << 32)
-            # Pairs replaced together must not overlap: no symbol both ends one and starts another.
-            if left in rights or right in lefts or left == right and (left in lefts or right in rights):
-                continue
-            lefts.add(left)
-            rights.add(right)
-            chosen[slot] = first + len(rules)
-            rules.append((left, right))
-        at = np.flatnonzero(chosen[slots])
-        at = at[sample[slots[at]] == pairs[at]]
-        # A run of one repeated id overlaps with itself: take every second pair of the run.
-        run_start = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) != 1, np.arange(len(at)), 0))
-        at = at[(np.arange(len(at)) - run_start) % 2 == 0]
-        if len(at) < least:  # only the hash table made these pairs look frequent
-            del rules[before:]
-            break
-        symbols[at] = chosen[slots[at]]
+    symbols, rules, known = ids.astype(np.uint32), [np.empty((0, 2), np.uint32)], first
+    ends = symbols == end_id
+    live = ~ends  # places whose pair may still be frequent; a pair that is not never becomes so
+    live[-1:] = False
+    while True:
+        at = np.flatnonzero(live)
+        pairs = symbols[at].astype(np.uint64) << np.uint64(32) | symbols[at + 1]
+        # A run of one repeated symbol overlaps with itself: count every second pair of the run.
+        goes_on = np.zeros(len(at), bool)
+        goes_on[1:] = (np.diff(at) == 1) & (pairs[1:] == pairs[:-1])
+        run_start = np.maximum.accumulate(np.where(goes_on, 0, np.arange(len(at))))
+        apart = (np.arange(len(at)) - run_start) % 2 == 0
+        found, group = np.unique(pairs, return_inverse=True)
+        counts = np.bincount(group[apart], minlength=len(found))
+        frequent = counts[group] >= least
+        live[at[~frequent]] = False
+        if not frequent.any():
+            return symbols, np.concatenate(rules), first
+        at, group = at[frequent & apart], group[frequent & apart]
+        # Where pairs overlap, the more frequent one wins; equal ones are ranked by a scrambled number.
+        rank = counts[group] << 32 | group * 0x9E3779B1 & 0xFFFFFFFF
+        wins, touching = np.ones(len(at), bool), np.diff(at) == 1
+        wins[:-1] &= ~touching | (rank[:-1] > rank[1:])
+        wins[1:] &= ~touching | (rank[1:] > rank[:-1])
+        chosen = np.bincount(group[wins], minlength=len(found)) >= least
+        wins &= chosen[group]
+        at, names = at[wins], (known + np.cumsum(chosen) - 1)[group[wins]]
+        rules.append(np.stack([found[chosen] >> np.uint64(32), found[chosen] & np.uint64(0xFFFFFFFF)], 1).astype(np.uint32))
+        known += len(rules[-1])
+        symbols[at], ends[at] = names, ends[at + 1]
+        live[at] = True
+        live[at[at > 0] - 1] = True
         keep = np.ones(len(symbols), bool)
         keep[at + 1] = False
-        symbols = symbols[keep]
-    return symbols, np.array(rules, np.uint32).reshape(-1, 2), first
+        symbols, ends, live = symbols[keep], ends[keep], live[keep]
+        live &= ~ends
+        live[-1:] = False
 
 
 class Grammar:
     """Expands symbols of one block back to ids."""
 
     def __init__(self, rules: np.ndarray, first: int):
-        spelled: list[np.ndarray] = []
-        for pair in rules.tolist():
-            spelled.append(np.concatenate(
-                [spelled[s - first] if s >= first else np.array([s], np.uint32) for s in pair]))
-        self.ids = np.concatenate([np.arange(first, dtype=np.uint32), *spelled])
-        self.lengths = np.concatenate(
-            [np.ones(first, np.int64), np.array([len(s) for s in spelled], np.int64)])
+        self.lengths = np.ones(first + len(rules), np.int64)
+        while True:  # each pass settles the rules one level further up
+            lengths = self.lengths[rules].sum(1)
+            if (lengths == self.lengths[first:]).all():
+                break
+            self.lengths[first:] = lengths
+        spelled = rules.ravel()
+        while (new := spelled >= first).any():
+            ends = np.cumsum(1 + new)
+            longer = np.empty(ends[-1], np.uint32)
+            longer[ends - 1] = spelled
+            longer[ends[new] - 2], longer[ends[new] - 1] = rules[spelled[new] - first].T
+            spelled = longer
+        self.ids = np.concatenate([np.arange(first, dtype=np.uint32), spelled])
         self.starts = np.cumsum(self.lengths) - self.lengths
 
     def expand(self, symbols: np.ndarray) -> np.ndarray:
