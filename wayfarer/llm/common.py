@@ -34,4 +34,16 @@ def running_offsets(parts: DataFrame, order: list[str], size: str, offset: str)
     return parts.withColumn(offset, F.coalesce(F.sum(size).over(before), F.lit(0)).cast("long"))
 
 
-__all__ = ["materialize", "read_documents", "id_and_text", "utf8", "running_offsets"]
+def number_rows(rows: DataFrame, order: list[str], number: str) -> DataFrame:
+    """Number all rows from 0 in the given order (nulls first), sorted and counted in ranges."""
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    stored = materialize(ranged.withColumns({"_part": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}),
+                         "numbered-rows")
+    parts = stored.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"), F.min("_row").alias("_first"))
+    # One row per partition, so the list is safe to broadcast.
+    starts = F.broadcast(running_offsets(parts, ["_part"], "_rows", "_start").drop("_rows"))
+    return stored.join(starts, "_part").withColumn(
+        number, F.col("_start") + F.col("_row") - F.col("_first")).drop("_part", "_row", "_start", "_first")
+
+
+__all__ = ["materialize", "read_documents", "id_and_text", "utf8", "running_offsets", "number_rows"]
