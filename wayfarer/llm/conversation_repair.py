@@ -96,17 +96,21 @@ def least_audits(edit: np.ndarray, leads: np.ndarray, starts: np.ndarray) -> tup
     Starts with equal ranks have equal audits, so each different one is spelled out once.
     """
     rank, pointers = edit, [leads]
-    while (rank[pointers[-1]] > 0).any():  # some audits are longer than what the ranks cover
-        # Ranks cover as many edits as the last pointer skips; the pair covers twice as many.
-        rank = np.unique(rank * (rank.max() + 1) + rank[pointers[-1]], return_inverse=True)[1] + (rank.min() > 0)
+    while (after := rank[pointers[-1]]).any():  # some audits are longer than what the ranks cover
+        # Ranks cover as many edits as the last pointer skips, so the pair covers twice as many.
+        # The end stays at rank 0.
+        rank = np.unique(rank * (rank.max() + 1) + after, return_inverse=True)[1]
         pointers.append(pointers[-1][pointers[-1]])
     _, first, same = np.unique(rank[starts], return_index=True, return_inverse=True)
-    path = starts[first][:, None]
-    for pointer in reversed(pointers):  # fill in the places half way between those known
-        path = np.stack([path, pointer[path]], 2).reshape(len(path), -1)
-    initials = np.frombuffer(EDITS.encode(), "S1")
-    spelled = [initials[edit[row]].tobytes().decode().rstrip() for row in path]
-    return [spelled[i] for i in same], pointers[-1][pointers[-1][starts]]
+    spelled, initials = np.empty(len(first), object), np.frombuffer(EDITS.encode(), "S1")
+    steps = np.array([edit[pointer[starts[first]]] == 0 for pointer in pointers]).argmax(0)
+    for doubled in np.unique(steps):  # audits of about the same length
+        chosen = np.flatnonzero(steps == doubled)
+        path = starts[first[chosen]][:, None]
+        for pointer in reversed(pointers[:doubled + 1]):  # fill in the places half way between those known
+            path = np.stack([path, pointer[path]], 2).reshape(len(path), -1)
+        spelled[chosen] = [initials[edit[row]].tobytes().decode().rstrip() for row in path]
+    return spelled[same].tolist(), pointers[-1][starts]
 
 
 def audits(conversations: list[np.ndarray]) -> list[tuple[str, int]]:
@@ -115,33 +119,180 @@ def audits(conversations: list[np.ndarray]) -> list[tuple[str, int]]:
     for number, codes in enumerate(conversations):
         end, own = [0, _NEVER, _NEVER, 0], []
         for start in reversed(range(0, len(codes) or 1, WINDOW)):
-            costs = cheapest(codes[start:start + WINDOW], end)
             own.append((number, codes[start:start + WINDOW], end))
-            end = costs[0].tolist()
+            end = cheapest(own[-1][1], end)[0].tolist()
         totals.append(end[0])
         windows += reversed(own)
-    found, kind, last = [[] for _ in conversations], 0, -1
-    at = 0
-    while at < len(windows):
-        batch, size = [], 0
-        while at < len(windows) and size < WINDOW:
-            batch.append(windows[at])
-            size += len(windows[at][1]) + 1
-            at += 1
-        edits, places, base = [], [], 0
-        for number, codes, end in batch:
-            costs = cheapest(codes, end)
-            edit, leads = optimal_edits(codes, costs)
-            if end[2] < _NEVER:  # more turns follow: the next window goes on where this one ends
-                edit[-4:], leads[-4:] = 0, np.arange(len(edit) - 4, len(edit))
+    found, last, kind = [[] for _ in conversations], None, 0
+    while windows:
+        size, taken = 0, 0
+        while taken < len(windows) and size < WINDOW:
+            size += len(windows[taken][1]) + 1
+            taken += 1
+        batch, windows = windows[:taken], windows[taken:]
+        edits, leads, base = [], [], 0
+        for _, codes, end in batch:
+            edit, to = optimal_edits(codes, cheapest(codes, end))
+            if end[_USER] < _NEVER:  # more turns follow, and their window has what is inserted before them
+                edit[-4:], to[-4:] = 0, np.arange(len(to) - 4, len(to))
             edits.append(edit)
-            places.append(leads + base)
+            leads.append(to + base)
             base += len(edit)
-        sizes = np.array([len(e) for e in edits])
+        sizes = np.array([len(edit) for edit in edits])
         starts = (np.cumsum(sizes) - sizes)[:, None] + np.arange(4)
-        spelled, ends = least_audits(np.concatenate(edits), np.concatenate(places), starts.ravel())
+        spelled, ends = least_audits(np.concatenate(edits), np.concatenate(leads), starts.ravel())
         for i, (number, _, _) in enumerate(batch):
-            kind = kind if number == last else 0
-            found[number].append(spelled[4 * i + kind])
-            kind, last = int(ends[4 * i + kind] % 4), number
+            at = 4 * i + (kind if number == last else 0)
+            found[number].append(spelled[at])
+            last, kind = number, int(ends[at] % 4)
     return [("".join(parts), total) for parts, total in zip(found, totals, strict=True)]
+
+
+def order_turns(turns: DataFrame) -> DataFrame:
+    """``conv_id, turn, role, text`` and a ``number`` that rises through each conversation.
+
+    Turns without a number come first; those with equal ones are ordered by role and text.
+    A null role or text counts as empty.
+    """
+    rows = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"),
+                        F.coalesce("text", F.lit("")).alias("text"))
+    return materialize(number_rows(rows, ["conv_id", "turn", "role", "text"], "number"), "ordered-turns")
+
+
+def _first_of_each(rows: DataFrame, keys: list[str], flag: str) -> DataFrame:
+    """The numbers of the rows that come first with their keys. Hot keys are reduced before the shuffle."""
+    return rows.groupBy(*keys).agg(F.min("number").alias("number")).select("number", F.lit(True).alias(flag))
+
+
+def audit_conversations(ordered: DataFrame) -> DataFrame:
+    """The faults of every conversation, and its cheapest repair as an audit.
+
+    Takes what ``order_turns`` returns. A turn is ``blank``, else a ``duplicate`` of an earlier
+    turn's role and text, else ``truncated`` if it ends without ``.``, ``!`` or ``?``; ``illegal``
+    counts neighbours whose roles don't follow each other, and ``gaps`` the turn numbers that
+    are missing between the first and the last. Texts stay where they are: only a character
+    for every turn is gathered per conversation, as many as its audit has.
+    """
+    ended = F.rtrim("text", F.lit(" \t\n\x0b\x0c\r"))
+    facts = ordered.select("conv_id", "turn", "role", "number", F.unhex(F.sha2("text", 256)).alias("hash"),
+                           (ended == "").alias("blank"), (~ended.rlike(r"[.!?]\z")).alias("open"))
+    marked = (facts.join(_first_of_each(facts, ["conv_id", "role", "hash"], "new_text"), "number", "left")
+              .join(_first_of_each(facts.where("turn is not null"), ["conv_id", "turn"], "new_turn"), "number", "left"))
+    repeats = F.col("new_text").isNull() & ~F.col("blank")
+    cut_off = F.col("open") & ~F.col("blank") & ~repeats
+    joined = lambda order, text: F.array_join(F.transform(
+        F.array_sort(F.collect_list(F.struct(order, text))), lambda turn: turn[text]), "")
+    pieces = marked.select("*", repeats.alias("repeats"), cut_off.alias("cut_off"),
+                           turn_code(F.col("role"), F.col("blank") | repeats, cut_off).alias("code"),
+                           F.expr("number div 4096").alias("piece")).groupBy("conv_id", "piece").agg(
+        joined("number", "code").alias("codes"), F.count_if("blank").alias("blank"),
+        F.count_if("repeats").alias("duplicate"), F.count_if("cut_off").alias("truncated"),
+        F.min("turn").alias("low"), F.max("turn").alias("high"), F.count_if("new_turn").alias("turns"))
+    whole = pieces.groupBy("conv_id").agg(
+        F.coalesce(F.max("high") - F.min("low") + 1 - F.sum("turns"), F.lit(0)).cast("long").alias("gaps"),
+        *[F.sum(c).alias(c) for c in ("blank", "duplicate", "truncated")], joined("piece", "codes").alias("codes"))
+
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes = [np.frombuffer(text.encode(), np.uint8).astype(np.int64) - 64 for text in batch.column("codes").to_pylist()]
+            illegal = [int((((kinds[:-1] == 0) | (_FOLLOWS[kinds[:-1]] != kinds[1:]))).sum()) for kinds in (c & 3 for c in codes)]
+            texts, costs = zip(*audits(codes), strict=True) if codes else ((), ())
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:-1], pa.array(illegal, pa.int64()), pa.array(costs, pa.int64()), pa.array(texts, pa.string())],
+                [*batch.schema.names[:-1], "illegal", "cost", "audit"])
+
+    done = whole.drop("codes").withColumns({"illegal": F.lit(0).cast("long"), "cost": F.lit(0).cast("long"), "audit": F.lit("")})
+    return whole.mapInArrow(solve, done.schema)
+
+
+def repair_turns(ordered: DataFrame, audited: DataFrame) -> DataFrame:
+    """The repaired conversations: ``conv_id, position, role, text``, in order within each partition.
+
+    Every turn passes once through the task of its conversation and none is kept, so a long
+    conversation takes time but no memory.
+    """
+    instructions = audited.select("conv_id", F.lit(-1).cast("long").alias("number"), F.lit("").alias("role"),
+                                  F.col("audit").alias("text"))
+    rows = (instructions.unionByName(ordered.select("conv_id", "number", "role", "text"))
+            .repartition("conv_id").sortWithinPartitions("conv_id", "number"))
+    schema = ordered.select("conv_id", F.lit(0).cast("long").alias("position"), "role", "text").schema
+
+    def edit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        conversation, audit, at, kind, position = None, "", 0, 0, 0
+        for batch in batches:
+            columns = [], [], [], []
+            types = batch.schema.field("conv_id").type, pa.int64(), pa.string(), pa.string()
+
+            def put(role: str, text: str) -> None:
+                nonlocal kind, position
+                kind = _SYSTEM if not kind and role[:1] == "s" else int(_FOLLOWS[kind])
+                for column, value in zip(columns, (conversation, position, role, text), strict=True):
+                    column.append(value)
+                position += 1
+
+            def insert() -> None:
+                nonlocal at
+                while audit[at:at + 1] == "I":
+                    put(ROLES[_FOLLOWS[kind]], "")
+                    at += 1
+
+            for conv_id, number, role, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                if number < 0:
+                    conversation, audit, at, kind, position = conv_id, text, 0, 0, 0
+                else:
+                    if audit[at] == "K":
+                        put(role, text)
+                    elif audit[at] == "R":
+                        put(ROLES[_FOLLOWS[kind]], text)
+                    at += 1
+                insert()
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(column, of) for column, of in zip(columns, types, strict=True)],
+                ["conv_id", "position", "role", "text"])
+
+    return rows.mapInArrow(edit, schema)
+
+
+def hash_conversations(repaired: DataFrame) -> DataFrame:
+    """``conv_id, repaired_sha256``: a hash of the lines ``role:text`` of each conversation that has any.
+
+    Takes what ``repair_turns`` returns, whose partitions hold whole conversations in order.
+    """
+    key = repaired.schema["conv_id"].dataType.simpleString()
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind, conversation, running = None, None, None
+        for batch in batches:
+            kind, ids, hashes = batch.column("conv_id").type, [], []
+            for conv_id, position, role, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                if position == 0:
+                    if running:
+                        ids.append(conversation)
+                        hashes.append(running.hexdigest())
+                    conversation, running = conv_id, sha256()
+                running.update(f"{'\n' if position else ''}{role}:{text}".encode())
+            yield pa.RecordBatch.from_arrays([pa.array(ids, kind), pa.array(hashes, pa.string())], ["conv_id", "repaired_sha256"])
+        if running:
+            yield pa.RecordBatch.from_arrays([pa.array([conversation], kind), pa.array([running.hexdigest()])],
+                                             ["conv_id", "repaired_sha256"])
+
+    return repaired.mapInArrow(digest, f"conv_id {key}, repaired_sha256 string")
+
+
+def summarize_repairs(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """One row per conversation: its faults, the cheapest repair and a hash of the repaired turns.
+
+    ``conversations`` may list the ``conv_id`` of all that should be there; those without turns
+    get zeros, an empty audit and the hash of nothing. A null ``conv_id`` is a conversation like
+    any other, repeated rows are duplicates, other columns are ignored and no rows give none.
+    """
+    ordered = order_turns(turns)
+    audited = materialize(audit_conversations(ordered), "audits")
+    hashes = hash_conversations(repair_turns(ordered, audited)).withColumnRenamed("conv_id", "_id")
+    listed = (turns if conversations is None else conversations).select(F.col("conv_id").alias("_listed")).distinct()
+    counts = ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")
+    return (listed.join(audited, F.col("_listed").eqNullSafe(F.col("conv_id")), "left")
+            .join(hashes, F.col("_listed").eqNullSafe(F.col("_id")), "left")
+            .select(F.col("_listed").alias("conv_id"), *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts],
+                    F.coalesce("audit", F.lit("")).alias("audit"),
+                    F.coalesce("repaired_sha256", F.sha2(F.lit(b""), 256)).alias("repaired_sha256")))

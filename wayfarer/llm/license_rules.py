@@ -74,7 +74,7 @@ mpl-1.1 contents the contents of this file are subject to the mozilla public lic
 epl accompanying this program and the accompanying materials are made available under the terms of the eclipse public license
 cddl common the contents of this file are subject to the terms of the common development and distribution license
 bsl-1.0 organization permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation covered by this license
-unlicense encumbered this is free and unencumbered software released into the public domain
+unlicense unencumbered this is free and unencumbered software released into the public domain
 wtfpl fuck you just do what the fuck you want to
 cc0-1.0 associated the person who associated a work with this deed has dedicated the work to the public domain
 ofl-1.1 font this font software is licensed under the sil open font license version 1 1
