@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from wayfarer.operators import classifiers, clustering
-from wayfarer.operators.classifiers import BoostedModel, BoostParams, ForestParams, HistogramBooster
+from wayfarer.operators.classifiers import (
+    BoostedModel, BoostParams, ForestModel, ForestParams, HistogramBooster, HistogramForest,
+)
 
 FEATURES = ["a", "b"]
 
@@ -70,6 +72,52 @@ def test_forest_scores_held_out_rows(planted):
     assert sum(r.prediction == r.label for r in scored) / len(scored) > 0.95
 
 
+def _forest(rows, params, features=("a", "b"), classes=3):
+    return HistogramForest(params, classes, features).fit(rows.withColumns({"group": F.lit(0), "_train": F.lit(True)}))
+
+
+def test_small_nodes_stay_whole(spark):
+    # Two labels that alternate along "a": only single rows are pure.
+    rows = spark.createDataFrame([(i, i % 2, float(i)) for i in range(16)], "user_id long, label int, a double")
+    whole = _forest(rows, ForestParams(n_trees=5, min_split=5, bootstrap=False), ["a"], 2).forests[0]
+    sizes = whole.drawn.sum(1)
+    assert (sizes[whole.feature >= 0] >= 5).all()
+    mixed = (whole.drawn > 0).sum(1) > 1
+    assert (sizes[mixed & (whole.feature < 0)] < 5).all() and 4 in sizes[mixed & (whole.feature < 0)]
+    fine = _forest(rows, ForestParams(n_trees=5, bootstrap=False), ["a"], 2).forests[0]
+    assert (fine.drawn[fine.feature < 0].min(1) == 0).all()
+
+
+def test_smaller_forests_are_parts_of_larger_ones(planted):
+    # Labels partly shuffled, so that trees grow deep.
+    rows = planted.withColumn("label", F.when(F.col("user_id") % 4 == 0, F.col("user_id") % 3).otherwise(F.col("label")).cast("int"))
+    grid = [ForestParams(n_trees=t, max_depth=d, min_split=s) for t, d, s in ((6, 0, 2), (3, 2, 2), (6, 0, 7), (4, 3, 9))]
+    grouped = rows.select(F.explode(F.array(F.lit(0), F.lit(1))).alias("group"), "*").withColumn("_train", F.col("group") == 0)
+    both = grouped.where("_train").unionByName(grouped.where("group = 1").withColumns({"group": F.lit(0), "_train": F.lit(False)}))
+    parts = HistogramForest(grid[0], 3, FEATURES).fit_predict(both, rows, grid).collect()
+    for candidate, params in enumerate(grid):
+        alone = {r.user_id: r.probability for r in _forest(rows, params).predict(rows).collect()}
+        found = {r.user_id: r.probability for r in parts if r.candidate == candidate}
+        assert len(found) == len(alone) == 150
+        assert all(found[i] == pytest.approx(alone[i]) for i in alone)
+
+
+def test_saved_forest_scores_alike(spark, planted, scratch):
+    model = _forest(planted, ForestParams(n_trees=4))
+    model.save(f"{scratch}/forest-model", spark)
+    again = ForestModel.load(spark, f"{scratch}/forest-model")
+    assert sorted(again.predict(planted).collect()) == sorted(model.predict(planted).collect())
+
+
+def test_many_tasks_grow_the_same_trees(planted, monkeypatch):
+    from wayfarer.operators import tree_rows
+
+    one = _forest(planted, ForestParams(n_trees=3)).forests[0]
+    monkeypatch.setattr(tree_rows, "LEAST_ROWS", 10)
+    many = _forest(planted, ForestParams(n_trees=3)).forests[0]
+    assert (one.feature == many.feature).all() and (one.bin == many.bin).all() and (one.drawn == many.drawn).all()
+
+
 def test_booster_learns_and_scores_held_out_rows(planted):
     # Two groups: every row trains group 0; group 1 holds out every fifth row.
     grouped = planted.select(F.explode(F.array(F.lit(0), F.lit(1))).alias("group"), "*") \

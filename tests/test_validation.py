@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from wayfarer.operators.classifiers import BoostParams
+from wayfarer.operators.classifiers import BoostParams, ForestParams
 from wayfarer.plans import validation
 
 
@@ -49,3 +49,38 @@ def test_grid_candidates_in_listed_order():
     grid = [(p.n_trees, p.max_depth, p.min_split) for p in validation.FOREST_GRID]
     assert grid[:3] == [(50, 0, 2), (50, 0, 5), (50, 5, 2)] and len(grid) == 18
     assert grid[-1] == (150, 10, 5)
+
+
+SMALL_GRID = (ForestParams(n_trees=2), ForestParams(n_trees=2, max_depth=1), ForestParams(n_trees=6, min_split=5))
+
+
+def test_forest_grid_scores_every_candidate(spark, small, scratch):
+    rows = validation.grid_search_forest(spark, small, f"{scratch}/grid", "run", SMALL_GRID).collect()
+    assert {(r.n_trees, r.max_depth, r.min_split) for r in rows} == {(2, 0, 2), (2, 1, 2), (6, 0, 5)}
+    assert [r.f1 for r in rows if r.chosen] == [max(r.f1 for r in rows)]
+    assert spark.read.parquet(f"{scratch}/grid/forest_run").count() == 1
+
+
+def test_tuned_trials(spark, small):
+    forest = validation.tuned_forest_trial(spark, small, SMALL_GRID, n_repeats=1).collect()
+    boosting = validation.tuned_boosting_trial(spark, small, (1, 2), n_repeats=1, n_rounds=2).collect()
+    for rows in (forest, boosting):
+        assert [r.metric for r in rows] == ["precision", "recall", "f1", "accuracy"]
+        assert all(0.0 <= r.mean <= 1.0 for r in rows)
+    assert {r.n_trees for r in forest} <= {2, 6} and {r.max_depth for r in boosting} <= {1, 2}
+
+
+@pytest.mark.parametrize("threshold", [0.0, 1.01])
+def test_weak_folds_are_exported_only_if_there_are_any(spark, small, scratch, threshold):
+    out = f"{scratch}/weak-{threshold}"
+    rows = validation.tuned_trial_weak_folds(spark, small, out, "run", SMALL_GRID[:1], (1,), n_repeats=1, n_rounds=1,
+                                             threshold=threshold).collect()
+    assert {r.trial: (r.folds, r.weak_folds) for r in rows} == dict.fromkeys(
+        ("tuned_forest", "tuned_boosting"), (5, 5 if threshold else 0))
+    for trial in ("tuned_forest", "tuned_boosting"):
+        path = f"{out}/{trial}/weak_folds_run"
+        if threshold:
+            assert spark.read.parquet(path).select("fold").distinct().count() == 5
+        else:
+            with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+                spark.read.parquet(path)

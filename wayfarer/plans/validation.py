@@ -5,23 +5,22 @@ k-means cluster of each active user, see ``trip_model.traveller_segments``)
 and predicts the cluster from the features. Folds are repeated and
 stratified; precision, recall and F1 are weighted by true class size.
 
-Forests are Spark ML fits, one per fold or grid candidate, submitted from a
-small pool of driver threads over a materialized table; each fit is itself
-distributed. Boosted trees are grown for all folds or candidates together by
-``HistogramBooster``, so a whole cross-validation costs one aggregation per
-tree level. Predictions are written to the shared checkpoint folder and read
-back as one table, and every metric is a DataFrame aggregation over them.
+Forests and boosted trees of all folds or grid candidates grow together, so a whole
+cross-validation takes one job per tree level. A forest grid is fitted once per fold: its
+candidates are parts of the largest forest. Predictions are written to the shared
+checkpoint folder and read back as one table, and every metric is a DataFrame aggregation
+over them.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from wayfarer.operators import classifiers, evaluation
-from wayfarer.operators.classifiers import BoostParams, ForestParams, HistogramBooster
+from wayfarer.operators.classifiers import BoostParams, ForestParams, HistogramBooster, HistogramForest
+from wayfarer.operators.forests import covering
 from wayfarer.operators.features import TRIP_FEATURES
 from wayfarer.plans import trip_model
 from wayfarer.plans.common import default_run_id, materialize, resolve_out_dir
@@ -39,11 +38,6 @@ BOOSTING_DEPTHS = (3, 5)
 TRIAL_METRICS = ("precision", "recall", "f1", "accuracy")
 
 
-def default_parallelism(spark: SparkSession) -> int:
-    """How many model fits run at once: enough to keep the cluster busy, never more than 8."""
-    return max(1, min(8, spark.sparkContext.defaultParallelism))
-
-
 def segment_rows(spark: SparkSession, data_dir: str, k: int = 4, seed: int = 42,
                  run_id: str | None = None, fmt: str = "parquet") -> DataFrame:
     """``(user_id, six features, cluster)`` of the active users, written once and read back."""
@@ -57,26 +51,8 @@ def fold_table(rows: DataFrame, n_splits: int = 5, n_repeats: int = 20, seed: in
     return materialize(folds.drop("label").join(rows, KEY), "cv-folds")
 
 
-def _fold_groups(n_splits: int, n_repeats: int):
-    """``(fold, train rows, test rows)`` filters for every fold of a fold table."""
-    out = []
-    for fold in range(n_splits * n_repeats):
-        repeat = fold // n_splits
-        train = (F.col("repeat") == repeat) & (F.col("fold") != fold)
-        out.append((fold, train, F.col("fold") == fold))
-    return out
-
-
-def forest_cv(assigned: DataFrame, params_for, n_splits: int, n_repeats: int, parallelism: int,
-              groups=None) -> DataFrame:
-    """Held-out forest predictions for every fold: ``(user_id, repeat, fold, cluster, prediction, probability)``."""
-    groups = groups if groups is not None else _fold_groups(n_splits, n_repeats)
-    return classifiers.forest_by_group(assigned, FEATURES, LABEL, N_CLASSES, groups, params_for,
-                                       group_col="fold", key=KEY, keep=("repeat",), parallelism=parallelism)
-
-
-def boosting_groups(assigned: DataFrame, n_splits: int) -> DataFrame:
-    """Booster input for a fold table: one group per fold.
+def fold_groups(assigned: DataFrame, n_splits: int) -> DataFrame:
+    """Training input for a fold table: one group per fold.
 
     Each (user, repeat) row is repeated once per split of its repeat: as a
     test row of its own fold and as a training row of the others.
@@ -88,18 +64,29 @@ def boosting_groups(assigned: DataFrame, n_splits: int) -> DataFrame:
             .select("group", KEY, LABEL, "_train", *FEATURES))
 
 
+def forest_cv(assigned: DataFrame, params: ForestParams, n_splits: int) -> DataFrame:
+    """Held-out forest predictions for every fold, all folds grown together."""
+    forest = HistogramForest(params, N_CLASSES, FEATURES, label_col=LABEL, key=KEY)
+    scored = forest.fit_predict(fold_groups(assigned, n_splits), assigned.where(F.col("repeat") == 0))
+    return _numbered(scored, n_splits)
+
+
+def _numbered(scored: DataFrame, n_splits: int) -> DataFrame:
+    """Predictions with their fold and repeat; folds are numbered through, so the repeat follows from the fold."""
+    return scored.select(KEY, F.col("group").alias("fold"), "probability", "prediction",
+                         F.floor(F.col("group") / n_splits).cast("int").alias("repeat"), LABEL)
+
+
 def held_out(scored: DataFrame, n_splits: int) -> DataFrame:
-    """Test-row predictions of a boosting pass; folds are numbered through, so the repeat follows from the fold."""
-    return scored.where(~F.col("_train")).select(
-        KEY, F.col("group").alias("fold"), "probability", "prediction",
-        F.floor(F.col("group") / n_splits).cast("int").alias("repeat"), LABEL)
+    """The test rows' predictions of a boosting pass."""
+    return _numbered(scored.where(~F.col("_train")), n_splits)
 
 
 def boosting_cv(assigned: DataFrame, params: BoostParams, n_splits: int, depth_of_fold=None) -> DataFrame:
     """Held-out boosted-tree predictions for every fold, all folds grown together."""
     booster = HistogramBooster(params, N_CLASSES, FEATURES, label_col=LABEL, key=KEY, depth_of=depth_of_fold)
     base = assigned.where(F.col("repeat") == 0)
-    return held_out(booster.fit_predict(boosting_groups(assigned, n_splits), base), n_splits)
+    return held_out(booster.fit_predict(fold_groups(assigned, n_splits), base), n_splits)
 
 
 def per_fold_metrics(predictions: DataFrame, with_auc: bool = False) -> DataFrame:
@@ -159,14 +146,11 @@ def boosted_classifier(spark: SparkSession, data_dir: str, n_rounds: int = 50, m
 
 
 def cross_validated_predictions(spark: SparkSession, data_dir: str, n_splits: int = 5, n_repeats: int = 20,
-                                seed: int = 42, n_trees: int = 100, parallelism: int | None = None) -> DataFrame:
+                                seed: int = 42, n_trees: int = 100) -> DataFrame:
     """Held-out predictions of a balanced forest for every user in every repeat."""
     assigned = fold_table(segment_rows(spark, data_dir), n_splits, n_repeats, seed)
-    params = ForestParams(n_trees=n_trees, seed=seed)
-    predictions = forest_cv(assigned, lambda _: params, n_splits, n_repeats,
-                            parallelism or default_parallelism(spark))
-    return predictions.select(KEY, F.col("repeat").cast("int"), F.col("fold").cast("int"),
-                              F.col(LABEL).cast("int"), "prediction")
+    predictions = forest_cv(assigned, ForestParams(n_trees=n_trees, seed=seed), n_splits)
+    return predictions.select(KEY, "repeat", "fold", LABEL, "prediction")
 
 
 @dataclass
@@ -193,22 +177,17 @@ def _choose(scores: DataFrame) -> int:
     return int(scores.orderBy(F.desc(F.bround("f1", 12)), F.asc("candidate")).select("candidate").first()[0])
 
 
-def forest_grid_search(spark: SparkSession, rows: DataFrame, grid=FOREST_GRID, n_splits: int = 5,
-                       seed: int = 42, parallelism: int | None = None) -> GridResult:
-    """Score each forest candidate over the same stratified folds (one repeat)."""
+def forest_grid_search(rows: DataFrame, grid=FOREST_GRID, n_splits: int = 5, seed: int = 42) -> GridResult:
+    """Score each forest candidate over the same stratified folds (one repeat), with one fit per fold."""
     assigned = fold_table(rows, n_splits, 1, seed)
-    groups = []
-    for c in range(len(grid)):
-        for split in range(n_splits):
-            train, test = F.col("fold") != split, F.col("fold") == split
-            groups.append((c * n_splits + split, train, test))
-    predictions = forest_cv(assigned, lambda gid: grid[gid // n_splits], n_splits, 1,
-                            parallelism or default_parallelism(spark), groups=groups)
+    forest = HistogramForest(covering(grid), N_CLASSES, FEATURES, label_col=LABEL, key=KEY)
+    scored = forest.fit_predict(fold_groups(assigned, n_splits), assigned, grid)
+    predictions = _scores_of(scored.withColumn("fold", F.col("candidate") * n_splits + F.col("group")))
     scores = materialize(_grid_scores(predictions, n_splits), "forest-grid")
     return GridResult(scores, _choose(scores))
 
 
-def boosting_grid_search(spark: SparkSession, rows: DataFrame, depths=BOOSTING_DEPTHS, n_splits: int = 5,
+def boosting_grid_search(rows: DataFrame, depths=BOOSTING_DEPTHS, n_splits: int = 5,
                          seed: int = 42, base: BoostParams = BoostParams(),
                          refit: bool = False) -> tuple[GridResult, DataFrame | None]:
     """Score each boosting depth over the same stratified folds, all candidates grown together.
@@ -223,7 +202,7 @@ def boosting_grid_search(spark: SparkSession, rows: DataFrame, depths=BOOSTING_D
     assigned = (candidates.withColumn("repeat", F.col("_c").cast("int"))
                 .withColumn("fold", (F.col("_c") * n_splits + F.col("fold")).cast("int")).drop("_c"))
     depth_of = {c * n_splits + s: d for c, d in enumerate(depths) for s in range(n_splits)}
-    grouped = boosting_groups(assigned, n_splits)
+    grouped = fold_groups(assigned, n_splits)
     refit_base = len(depths) * n_splits
     if refit:
         for c, d in enumerate(depths):
@@ -231,9 +210,7 @@ def boosting_grid_search(spark: SparkSession, rows: DataFrame, depths=BOOSTING_D
         everyone = rows.select(F.explode(F.sequence(F.lit(refit_base), F.lit(refit_base + len(depths) - 1)))
                                .alias("group"), KEY, LABEL, F.lit(True).alias("_train"), *FEATURES)
         grouped = grouped.unionByName(everyone)
-    params = BoostParams(n_rounds=base.n_rounds, max_depth=max(depths), learning_rate=base.learning_rate,
-                         subsample=base.subsample, seed=base.seed)
-    booster = HistogramBooster(params, N_CLASSES, FEATURES, label_col=LABEL, key=KEY, depth_of=depth_of)
+    booster = HistogramBooster(replace(base, max_depth=max(depths)), N_CLASSES, FEATURES, label_col=LABEL, key=KEY, depth_of=depth_of)
     scored = _scores_of(booster.fit_predict(grouped))
     predictions = held_out(scored.where(F.col("group") < refit_base), n_splits)
     scores = materialize(_grid_scores(predictions, n_splits), "boosting-grid")
@@ -242,35 +219,22 @@ def boosting_grid_search(spark: SparkSession, rows: DataFrame, depths=BOOSTING_D
     return result, refitted
 
 
-def grid_search_forest(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                       run_id: str | None = None, n_splits: int = 5, seed: int = 42,
-                       parallelism: int | None = None) -> DataFrame:
-    """Every forest candidate's mean scores; the best by F1 is marked and refitted on all rows."""
+def grid_search_forest(spark: SparkSession, data_dir: str, out_dir: str | None = None, run_id: str | None = None,
+                       grid=FOREST_GRID, n_splits: int = 5, seed: int = 42) -> DataFrame:
+    """Every forest candidate's mean scores; the best by F1 is marked, refitted on all rows and saved."""
     run_id = run_id or default_run_id()
     rows = segment_rows(spark, data_dir)
-    result = forest_grid_search(spark, rows, FOREST_GRID, n_splits, seed, parallelism)
-    _refit_forest(spark, rows, FOREST_GRID[result.chosen], out_dir, run_id)
-    grid = spark.createDataFrame([(i, p.n_trees, p.max_depth, p.min_split) for i, p in enumerate(FOREST_GRID)],
-                                 "candidate int, n_trees int, max_depth int, min_split int")
-    return (grid.join(result.scores, "candidate")
+    result = forest_grid_search(rows, grid, n_splits, seed)
+    everyone = rows.withColumns({"group": F.lit(0), "_train": F.lit(True)})
+    HistogramForest(grid[result.chosen], N_CLASSES, FEATURES, label_col=LABEL, key=KEY).fit(everyone).save(
+        f"{resolve_out_dir(spark, out_dir, 'models')}/forest_{run_id}", spark)
+    candidates = spark.createDataFrame([(i, p.n_trees, p.max_depth, p.min_split) for i, p in enumerate(grid)],
+                                       "candidate int, n_trees int, max_depth int, min_split int")
+    return (candidates.join(result.scores, "candidate")
             .select("n_trees", "max_depth", "min_split", "accuracy", "precision", "recall", "f1",
                     (F.col("candidate") == result.chosen).alias("chosen")))
 
 
-def _refit_forest(spark: SparkSession, rows: DataFrame, params: ForestParams, out_dir: str | None,
-                  run_id: str) -> str:
-    """Fit the chosen forest on every row and save the model."""
-    from pyspark.ml.feature import VectorAssembler
-
-    weighted = classifiers.with_balanced_weights(rows, LABEL, "_weight")
-    fit_rows = VectorAssembler(inputCols=FEATURES, outputCol="_features").transform(
-        weighted.withColumn("_label", classifiers._label_with_classes(LABEL, N_CLASSES)))
-    model = params.estimator("_weight").fit(fit_rows)
-    path = f"{resolve_out_dir(spark, out_dir, 'models')}/forest_{run_id}"
-    model.write().overwrite().save(path)
-    return path
-
-
 def grid_search_boosting(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                          run_id: str | None = None, n_splits: int = 5, seed: int = 42) -> DataFrame:
     """Mean scores of each boosting depth; the best by F1 is marked and refitted on all rows.
@@ -280,8 +244,7 @@ def grid_search_boosting(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     run_id = run_id or default_run_id()
     rows = segment_rows(spark, data_dir)
-    result, refitted = boosting_grid_search(spark, rows, BOOSTING_DEPTHS, n_splits, seed,
-                                            BoostParams(seed=seed), refit=True)
+    result, refitted = boosting_grid_search(rows, BOOSTING_DEPTHS, n_splits, seed, BoostParams(seed=seed), refit=True)
     (refitted.select(KEY, LABEL, "probability", "prediction").write.mode("overwrite")
      .parquet(f"{resolve_out_dir(spark, out_dir, 'models')}/boosting_scores_{run_id}"))
     depths = spark.createDataFrame(list(enumerate(BOOSTING_DEPTHS)), "candidate int, max_depth int")
@@ -295,64 +258,78 @@ def grid_search_boosting(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def forest_validation_trial(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                             run_id: str | None = None, n_splits: int = 5, n_repeats: int = 20,
-                            seed: int = 42, n_trees: int = 100, parallelism: int | None = None) -> DataFrame:
+                            seed: int = 42, n_trees: int = 100) -> DataFrame:
     """Mean and std of the four metrics of a balanced forest over repeated stratified folds."""
     run_id = run_id or default_run_id()
     assigned = fold_table(segment_rows(spark, data_dir), n_splits, n_repeats, seed)
-    params = ForestParams(n_trees=n_trees, seed=seed)
-    predictions = forest_cv(assigned, lambda _: params, n_splits, n_repeats,
-                            parallelism or default_parallelism(spark))
+    predictions = _scores_of(forest_cv(assigned, ForestParams(n_trees=n_trees, seed=seed), n_splits))
     per_fold = materialize(per_fold_metrics(predictions), "fold-metrics")
     export_weak_folds(spark, predictions, per_fold, "forest_validation", out_dir, run_id)
     return summarize(per_fold)
 
 
-def tuned_forest_trial(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                       run_id: str | None = None, n_splits: int = 5, n_repeats: int = 20, seed: int = 42,
-                       parallelism: int | None = None) -> DataFrame:
+def _tuned_forest(rows: DataFrame, grid, n_splits: int, n_repeats: int, seed: int) -> tuple[ForestParams, DataFrame]:
+    """The grid's best forest by five-fold F1, and its held-out predictions over repeated folds."""
+    chosen = grid[forest_grid_search(rows, grid, n_splits, seed).chosen]
+    return chosen, _scores_of(forest_cv(fold_table(rows, n_splits, n_repeats, seed), chosen, n_splits))
+
+
+def _tuned_boosting(rows: DataFrame, depths, base: BoostParams, n_splits: int, n_repeats: int) -> tuple[int, DataFrame]:
+    """The best boosting depth by five-fold F1, and its held-out predictions over repeated folds."""
+    depth = depths[boosting_grid_search(rows, depths, n_splits, base.seed, base)[0].chosen]
+    assigned = fold_table(rows, n_splits, n_repeats, base.seed)
+    return depth, _scores_of(boosting_cv(assigned, replace(base, max_depth=depth), n_splits))
+
+
+def tuned_forest_trial(spark: SparkSession, data_dir: str, grid=FOREST_GRID, n_splits: int = 5, n_repeats: int = 20,
+                       seed: int = 42) -> DataFrame:
     """Pick the forest with the best five-fold F1 from the grid, then cross-validate it."""
-    parallelism = parallelism or default_parallelism(spark)
-    rows = segment_rows(spark, data_dir)
-    chosen = FOREST_GRID[forest_grid_search(spark, rows, FOREST_GRID, n_splits, seed, parallelism).chosen]
-    assigned = fold_table(rows, n_splits, n_repeats, seed)
-    predictions = forest_cv(assigned, lambda _: chosen, n_splits, n_repeats, parallelism)
+    chosen, predictions = _tuned_forest(segment_rows(spark, data_dir), grid, n_splits, n_repeats, seed)
     per_fold = materialize(per_fold_metrics(predictions), "fold-metrics")
     return summarize(per_fold).select(
         "*", F.lit(chosen.n_trees).alias("n_trees"), F.lit(chosen.max_depth).alias("max_depth"),
         F.lit(chosen.min_split).alias("min_split"))
 
 
-def tuned_boosting_trial(spark: SparkSession, data_dir: str, n_splits: int = 5, n_repeats: int = 20,
-                         seed: int = 42) -> DataFrame:
+def tuned_boosting_trial(spark: SparkSession, data_dir: str, depths=BOOSTING_DEPTHS, n_splits: int = 5,
+                         n_repeats: int = 20, seed: int = 42, n_rounds: int = 50) -> DataFrame:
     """Pick the boosting depth with the best five-fold F1, then cross-validate it."""
-    rows = segment_rows(spark, data_dir)
-    depth = BOOSTING_DEPTHS[boosting_grid_search(spark, rows, BOOSTING_DEPTHS, n_splits, seed,
-                                                 BoostParams(seed=seed))[0].chosen]
-    assigned = fold_table(rows, n_splits, n_repeats, seed)
-    predictions = _scores_of(boosting_cv(assigned, BoostParams(max_depth=depth, seed=seed), n_splits))
+    depth, predictions = _tuned_boosting(segment_rows(spark, data_dir), depths, BoostParams(n_rounds=n_rounds, seed=seed),
+                                         n_splits, n_repeats)
     per_fold = materialize(per_fold_metrics(predictions), "fold-metrics")
     return summarize(per_fold).select("*", F.lit(depth).alias("max_depth"))
 
 
-def ensemble_validation_trial(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                              run_id: str | None = None, n_splits: int = 5, n_repeats: int = 20,
-                              seed: int = 42, parallelism: int | None = None) -> DataFrame:
-    """Cross-validate an equal-weight soft vote of a forest and boosted trees, with ROC AUC.
+def tuned_trial_weak_folds(spark: SparkSession, data_dir: str, out_dir: str | None = None, run_id: str | None = None,
+                           grid=FOREST_GRID, depths=BOOSTING_DEPTHS, n_splits: int = 5, n_repeats: int = 20,
+                           seed: int = 42, n_rounds: int = 50, threshold: float = 0.70) -> DataFrame:
+    """How many folds of the tuned forest and of tuned boosting are weak; each trial's weak folds are exported.
 
-    The forest folds and the boosting pass are independent, so they run at
-    the same time: the forest fits from the thread pool, the boosting rounds
-    from one more thread.
+    A fold is weak if its precision is below ``threshold``. A trial without weak folds writes no table.
     """
     run_id = run_id or default_run_id()
-    parallelism = parallelism or default_parallelism(spark)
+    rows = segment_rows(spark, data_dir)
+    trials = {"tuned_forest": _tuned_forest(rows, grid, n_splits, n_repeats, seed)[1],
+              "tuned_boosting": _tuned_boosting(rows, depths, BoostParams(n_rounds=n_rounds, seed=seed), n_splits, n_repeats)[1]}
+    counts = None
+    for trial, predictions in trials.items():
+        per_fold = materialize(per_fold_metrics(predictions), "fold-metrics")
+        export_weak_folds(spark, predictions, per_fold, trial, f"{out_dir}/{trial}" if out_dir else None, run_id, threshold)
+        row = per_fold.agg(F.count(F.lit(1)).alias("folds"), F.count_if(F.col("precision") < threshold).alias("weak_folds"),
+                           F.bround(F.min("precision"), 4).alias("min_precision")).select(F.lit(trial).alias("trial"), "*")
+        counts = row if counts is None else counts.unionByName(row)
+    return counts
+
+
+def ensemble_validation_trial(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                              run_id: str | None = None, n_splits: int = 5, n_repeats: int = 20,
+                              seed: int = 42, n_rounds: int = 50) -> DataFrame:
+    """Cross-validate an equal-weight soft vote of a forest and boosted trees, with ROC AUC."""
+    run_id = run_id or default_run_id()
     assigned = fold_table(segment_rows(spark, data_dir), n_splits, n_repeats, seed)
-    forest = ForestParams(n_trees=50, max_depth=0, min_split=5, seed=seed)
-    boost = BoostParams(max_depth=3, seed=seed)
-    with ThreadPoolExecutor(max_workers=1) as side:
-        boosted_future = side.submit(lambda: _scores_of(boosting_cv(assigned, boost, n_splits)))
-        forest_scores = forest_cv(assigned, lambda _: forest, n_splits, n_repeats, parallelism)
-        boosted = boosted_future.result()
-    voted = (forest_scores.select(KEY, "fold", "repeat", LABEL, F.col("probability").alias("_pf"))
+    forest_scores = forest_cv(assigned, ForestParams(n_trees=50, max_depth=0, min_split=5, seed=seed), n_splits)
+    boosted = boosting_cv(assigned, BoostParams(n_rounds=n_rounds, max_depth=3, seed=seed), n_splits)
+    voted = (forest_scores.withColumnRenamed("probability", "_pf").drop("prediction")
              .join(boosted.select(KEY, "fold", F.col("probability").alias("_pb")), [KEY, "fold"])
              .withColumn("probability", evaluation.soft_vote(F.col("_pf"), F.col("_pb")))
              .withColumn("prediction", evaluation.argmax(F.col("probability")))
