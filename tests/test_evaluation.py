@@ -118,3 +118,13 @@ def test_soft_vote_ties_go_to_lower_class(spark):
     row = df.select(evaluation.soft_vote(F.col("a"), F.col("b")).alias("p")) \
         .select("p", evaluation.argmax(F.col("p")).alias("k")).first()
     assert row.p == pytest.approx([0.35, 0.35, 0.3]) and row.k == 0
+
+
+def test_crowded_scores_spread_over_buckets(spark):
+    # A confident model: nearly all scores lie close to 0 or 1.
+    scores = spark.range(4000).select((F.when(F.col("id") % 2 == 0, 1.0).otherwise(0.0)
+                                       + F.when(F.col("id") % 2 == 0, -1e-6).otherwise(1e-6) * F.col("id")).alias("score"))
+    found = evaluation.score_buckets(scores).groupBy("_b").agg(F.count("*").alias("n"), F.min("score").alias("low"),
+                                                               F.max("score").alias("high")).orderBy("_b").collect()
+    assert max(r.n for r in found) < 100
+    assert all(a.high < b.low for a, b in zip(found, found[1:]))

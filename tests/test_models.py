@@ -42,6 +42,27 @@ def test_elbow_k1_is_total_sum_of_squares(planted):
     assert clustering.total_sum_of_squares(planted, FEATURES) == pytest.approx(tss)
 
 
+def test_elbow_costs_match_single_fits(planted):
+    curve = dict(clustering.elbow_curve(planted, FEATURES, range(1, 5)))
+    for k in (2, 3):
+        assert curve[k] == pytest.approx(clustering.kmeans(planted, FEATURES, k=k).wcss)
+    assert curve[1] > curve[2] > curve[3] > curve[4]
+
+
+def test_equal_rows_count_as_often_as_they_occur(spark):
+    # Made-up points: the left pair is common, the right one rare.
+    rows = spark.createDataFrame([(i, float(x)) for i, x in enumerate([0] * 30 + [1] * 10 + [8, 9, 9, 9])], "user_id long, x double")
+    points = clustering.distinct_points(rows, ["x"])
+    assert {(r.x, r._weight) for r in points.collect()} == {(0.0, 30), (1.0, 10), (8.0, 1), (9.0, 3)}
+    result = clustering.kmeans(rows, ["x"], k=2)
+    assert [c[0] for c in result.centres] == pytest.approx([0.25, 8.75]) and result.sizes == [40, 4]
+
+
+def test_more_clusters_than_different_points(spark):
+    rows = spark.createDataFrame([(i, float(i % 2)) for i in range(6)], "user_id long, x double")
+    assert clustering.kmeans(rows, ["x"], k=3).wcss == 0.0
+
+
 def test_pca_components_are_centred_and_uncorrelated(planted):
     means, comps, _ = clustering.principal_components(planted, FEATURES, 2)
     projected = clustering.project(planted, FEATURES, means, comps)

@@ -5,12 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from wayfarer.operators import clustering, cohort, features, profiling, quality
 from wayfarer.operators.perks import assign_perks
-from wayfarer.plans import user_model
+from wayfarer.plans import trip_model, user_model
 
 
 def _d(month, day):
@@ -130,9 +131,36 @@ def test_runs_after_a_dry_run_see_new_sessions(spark, small, scratch):
 def test_published_run_writes_three_tables(spark, small, scratch):
     out = f"{scratch}/published-run"
     run = user_model.run_perk_assignment(spark, small, out_dir=out, run_id="r1")
-    assert sorted(run.outputs) == ["features", "perk_distribution", "perks"]
-    for path in run.outputs.values():
-        assert os.path.exists(os.path.join(path, "_SUCCESS"))
+    rows = {r.user_id: r for r in run.rows.collect()}
+    perks = spark.read.csv(run.outputs["perks"], header=True)
+    assert perks.columns == ["user_id", "cluster_id", "perk"]
+    assert {(int(r.user_id), int(r.cluster_id), r.perk) for r in perks.collect()} == {
+        (r.user_id, r.cluster_id, r.perk) for r in rows.values()}
+    published = spark.read.csv(run.outputs["features"], header=True)
+    assert published.columns == run.rows.columns
+    for r in published.collect():
+        row = rows[int(r.user_id)]
+        assert [float(r[c]) for c in published.columns[1:-1]] == pytest.approx([row[c] for c in published.columns[1:-1]])
+        assert r.perk == row.perk
+    assert published.count() == len(rows)
+    shares = spark.read.csv(run.outputs["perk_distribution"], header=True).collect()
+    assert sum(int(r.users) for r in shares) == len(rows)
+
+
+def test_traveller_segments(spark, small, scratch):
+    rows = trip_model.traveller_segments(spark, small, f"{scratch}/segments", "run").collect()
+    columns = list(trip_model.TRIP_FEATURES)
+    values = np.array([[float(r[c]) for c in columns] for r in rows])
+    spread = np.ptp(values, axis=0)
+    scaled = (values - values.min(0)) / np.where(spread, spread, 1)
+    cluster = np.array([r.cluster for r in rows])
+    means = np.array([scaled[cluster == c].mean(0) for c in range(4)])
+    distance = ((scaled[:, None] - means) ** 2).sum(2)
+    assert (distance[np.arange(len(rows)), cluster] <= distance.min(1) + 1e-12).all()
+    assert {(r.cluster, r.perk) for r in rows} == {
+        (0, "Exclusive Discounts"), (1, "Free Checked Bag"), (2, "No Cancellation Fees"), (3, "1 Night Free with Flight")}
+    assert len(rows) == trip_model.trip_features_table(spark, small).count()
+    assert spark.read.parquet(f"{scratch}/segments/segment_profile_run").count() >= 4
 
 
 def test_every_user_is_nearest_its_own_cluster_mean(spark, small):

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from wayfarer.operators.classifiers import BoostParams, ForestParams
 from wayfarer.plans import validation

@@ -13,7 +13,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from wayfarer.functions import as_timestamp, parse_flag, parse_number, parse_time_text, time_text_is_bad
+from wayfarer.functions import as_timestamp, parse_time_text, time_text_is_bad
 
 # Columns holding times, per table, parsed wherever they are present.
 TIME_COLUMNS = {
@@ -132,25 +132,3 @@ def strict_time_failures(df: DataFrame, column: str = "session_start") -> DataFr
     return (df.where(text.isNotNull() & parse_time_text(text).isNull())
             .groupBy(text.alias("bad_value"))
             .agg(F.count(F.lit(1)).alias("rows")))
-
-
-def parse_flags(df: DataFrame, columns=FLAG_COLUMNS, null_as: bool = False) -> DataFrame:
-    """Turn flag text into booleans; missing or unreadable flags take ``null_as``."""
-    types = {f.name: f.dataType for f in df.schema.fields}
-    return df.withColumns({c: parse_flag(F.col(c), null_as, types[c]) for c in columns if c in types})
-
-
-def parse_numbers(df: DataFrame, columns, fill: float | None = None) -> DataFrame:
-    """Read numbers from text; with ``fill`` unreadable values take that value."""
-    types = {f.name: f.dataType for f in df.schema.fields}
-    out = {}
-    for c in columns:
-        if c in types:
-            value = parse_number(F.col(c), types[c])
-            out[c] = F.coalesce(value, F.lit(float(fill))) if fill is not None else value
-    return df.withColumns(out)
-
-
-def drop_null_keys(df: DataFrame, keys) -> DataFrame:
-    """Drop rows missing any of the key columns."""
-    return df.dropna(subset=list(keys))

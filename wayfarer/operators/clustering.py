@@ -1,10 +1,9 @@
 """Scaling, k-means segmentation, elbow curve and principal components.
 
-Model fitting is distributed: Spark ML's k-means does the heavy lifting and
-every pass afterwards is a DataFrame aggregation. Only small summaries reach
-the driver (k centres, per-feature minimum and maximum, a features x features
-covariance matrix), all bounded by the number of features and clusters, never
-by the number of users.
+Every pass of k-means is one DataFrame aggregation over distinct points, for all
+requested numbers of clusters together. Only small summaries reach the driver (centres,
+a bounded sample to start from, per-feature minimum and maximum, a features x features
+covariance matrix), none of which grows with the number of users.
 """
 
 from __future__ import annotations
@@ -12,11 +11,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Observation, functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
+from wayfarer.session import materialize
+
+#: Distinct points from which the first centres are taken, and how often that is tried.
+SAMPLE_POINTS, STARTS = 5_000, 5
+
 
 def numeric_feature_columns(df: DataFrame, exclude=("user_id", "cluster_id", "cluster")) -> list[str]:
     """Numeric columns other than identifiers and labels; booleans are not numeric."""
@@ -25,15 +27,23 @@ def numeric_feature_columns(df: DataFrame, exclude=("user_id", "cluster_id", "cl
             and f.name not in exclude]
 
 
+def _range_aggregates(columns) -> list[Column]:
+    return [of(F.col(c).cast("double")).alias(f"{name}_{c}") for c in columns for name, of in (("min", F.min), ("max", F.max))]
+
+
 def column_ranges(df: DataFrame, columns) -> dict[str, tuple[float | None, float | None]]:
     """Minimum and maximum of each column in one pass."""
-    aggs = []
-    for c in columns:
-        aggs += [F.min(F.col(c).cast("double")).alias(f"min_{c}"), F.max(F.col(c).cast("double")).alias(f"max_{c}")]
-    row = df.agg(*aggs).first()
+    row = df.agg(*_range_aggregates(columns)).first()
     return {c: (row[f"min_{c}"], row[f"max_{c}"]) for c in columns}
 
 
+def store_with_ranges(df: DataFrame, columns, name: str) -> tuple[DataFrame, dict[str, tuple[float | None, float | None]]]:
+    """Store ``df`` and note each column's minimum and maximum while it is written, so that its plan runs once."""
+    seen = Observation()
+    stored = materialize(df.observe(seen, *_range_aggregates(columns)), name)
+    return stored, {c: (seen.get[f"min_{c}"], seen.get[f"max_{c}"]) for c in columns}
+
+
 def minmax_columns(columns, ranges) -> dict[str, Column]:
     """``(x - min) / (max - min)`` per column; 0 for a constant column."""
     out = {}
@@ -88,104 +98,121 @@ class TooFewRows(ValueError):
 
 @dataclass
 class KMeansResult:
-    """Labels (input rows plus the label column), centres, cost and passes used."""
+    """Labels (input rows plus the label column), centres, cost, sizes and passes used."""
 
     labels: DataFrame
     centres: list[list[float]]
     wcss: float
     sizes: list[int]
-    refinements: int
-
-
-def _cluster_means(labelled: DataFrame, columns, label_col: str, k: int):
-    aggs = [F.count(F.lit(1)).alias("_n")] + [F.avg(F.col(c).cast("double")).alias(c) for c in columns]
-    stats = {r[label_col]: r for r in labelled.groupBy(label_col).agg(*aggs).collect()}
-    means, sizes = [], []
-    for i in range(k):
-        row = stats.get(i)
-        sizes.append(int(row["_n"]) if row else 0)
-        means.append([float(row[c]) for c in columns] if row else None)
-    return means, sizes
-
-
-def _farthest_row(labelled: DataFrame, columns, centres, label_col: str, exclude: set):
-    """Feature values of the row farthest from its own centre (a top-1, not a collect)."""
-    dist = None
-    for i, centre in enumerate(centres):
-        term = F.when(F.col(label_col) == i, squared_distance(columns, centre))
-        dist = term if dist is None else F.coalesce(dist, term)
-    rows = (labelled.withColumn("_d2", dist).orderBy(F.desc("_d2")).limit(len(exclude) + 1)
-            .select(*columns).collect())
-    for row in rows:
-        point = [float(row[c]) for c in columns]
-        if tuple(point) not in exclude:
-            return point
-    return [float(v) for v in rows[0]]
+    passes: int
+
+
+def distinct_points(df: DataFrame, columns) -> DataFrame:
+    """Equal rows merged into one point with the number of rows as ``_weight``; rows with nulls are left out.
+
+    Rows are counted before the shuffle, so one very common point does no harm.
+    """
+    points = df.select(*[F.col(c).cast("double").alias(c) for c in columns]).na.drop()
+    return materialize(points.groupBy(*columns).agg(F.count(F.lit(1)).alias("_weight")), "distinct-points")
+
+
+def _start(points: np.ndarray, weights: np.ndarray, k: int, seed: int, max_iter: int) -> tuple[np.ndarray, int]:
+    """The best centres for a sample out of a few random starts, and the passes they took.
+
+    Each start draws points with a chance that grows with the squared distance to those drawn before.
+    """
+    pick, best = np.random.default_rng([seed, k]), None
+    for _ in range(STARTS):
+        centres = points[[pick.choice(len(points), p=weights / weights.sum())]]
+        while len(centres) < k:
+            chance = weights * ((points[:, None] - centres) ** 2).sum(2).min(1)
+            if not chance.sum():  # fewer different points than centres
+                chance = weights
+            centres = np.vstack([centres, points[pick.choice(len(points), p=chance / chance.sum())]])
+        for passes in range(1, max_iter + 1):
+            distance = ((points[:, None] - centres) ** 2).sum(2)
+            nearest = distance.argmin(1)
+            size = np.bincount(nearest, weights, k)
+            sums = np.stack([np.bincount(nearest, weights * x, k) for x in points.T], 1)
+            moved = np.where(size[:, None] > 0, sums / np.maximum(size, 1)[:, None], centres)
+            if np.allclose(moved, centres, rtol=1e-12, atol=0):
+                break
+            centres = moved
+        cost = float((weights * distance.min(1)).sum())
+        if best is None or cost < best[0]:
+            best = cost, centres, passes
+    return best[1], best[2]
+
+
+@dataclass
+class _Fit:
+    centres: list[list[float]]
+    passes: int
+    cost: float = 0.0
+    sizes: tuple[int, ...] = ()
+    settled: bool = False
+
+
+def fit_centres(points: DataFrame, columns, ks, seed: int = 42, max_iter: int = 300) -> dict[int, _Fit]:
+    """Centres for every number of clusters in ``ks``, each the mean of the points nearest to it.
+
+    The first centres come from a bounded sample. Then every pass reads the points once and
+    moves the centres of all fits that haven't settled. An empty cluster is moved to the point
+    farthest from its centre. Passes over the sample count towards ``max_iter`` too.
+    """
+    columns = list(columns)
+    rows = points.orderBy(F.xxhash64(*columns), *columns).limit(SAMPLE_POINTS).toPandas()
+    fits = {}
+    for k in ks:
+        centres, passes = _start(rows[columns].to_numpy(float), rows["_weight"].to_numpy(float), k, seed, max_iter)
+        fits[k] = _Fit(centres.tolist(), passes)
+    while moving := [k for k, fit in fits.items() if not fit.settled]:
+        nearest = [nearest_centre(columns, fits[k].centres) for k in moving]
+        sums = (points.select("*", F.inline(F.array(*[F.struct(F.lit(k).alias("_k"), n["cluster"].alias("_c"), n["d2"].alias("_d2"))
+                                                      for k, n in zip(moving, nearest, strict=True)])))
+                .groupBy("_k", "_c").agg(F.sum("_weight").alias("_n"), F.sum(F.col("_d2") * F.col("_weight")).alias("_cost"),
+                                         *[(F.sum(F.col(c) * F.col("_weight")) / F.sum("_weight")).alias(c) for c in columns])
+                .collect())
+        for k in moving:
+            fit, found = fits[k], {r["_c"]: r for r in sums if r["_k"] == k}
+            means = [[float(found[i][c]) for c in columns] if i in found else None for i in range(k)]
+            if len(found) < k:
+                empty = [i for i in range(k) if i not in found]
+                far = points.orderBy(F.desc(nearest_centre(columns, fit.centres)["d2"]), *columns).limit(len(empty)).collect()
+                for i, row in zip(empty, far + far[-1:] * len(empty)):
+                    means[i] = [float(row[c]) for c in columns]
+            if _same_points(means, fit.centres):
+                fit.settled = True
+                fit.cost = float(sum(r["_cost"] for r in found.values()))
+                fit.sizes = tuple(int(found[i]["_n"]) if i in found else 0 for i in range(k))
+            elif fit.passes >= max_iter:
+                raise NotConverged(f"k-means with k={k} still moves after max_iter={max_iter} passes; allow more")
+            else:
+                fit.centres, fit.passes = means, fit.passes + 1
+    return fits
 
 
 def _same_points(a, b, rel: float = 1e-12) -> bool:
     """Centres equal up to floating-point noise from summing in a different order."""
-    return all(x is not None and y is not None and all(abs(u - v) <= rel * max(1.0, abs(u), abs(v))
-                                                       for u, v in zip(x, y))
-               for x, y in zip(a, b))
+    return all(abs(u - v) <= rel * max(1.0, abs(u), abs(v)) for x, y in zip(a, b) for u, v in zip(x, y))
 
 
 def kmeans(df: DataFrame, columns, k: int = 4, seed: int = 42, max_iter: int = 300,
-           label_col: str = "cluster", key: str = "user_id") -> KMeansResult:
-    """Euclidean k-means with every row nearest to its own cluster's mean.
-
-    Spark ML fits the model (k-means|| start, ``tol=0`` so it stops only when
-    no centre moves). Lloyd passes then confirm the fixed point: each pass
-    labels rows by nearest centre and recomputes means, and stops when the
-    means equal the centres. An empty cluster is re-seeded with the row
-    farthest from its centre. All passes, the fit's and these, count towards
-    ``max_iter``; if they run out before the means settle, ``NotConverged`` is
-    raised instead of returning labels that are not final. Clusters are numbered by sorted centre, so the
-    numbering does not depend on the fit's internal order. The input is
-    hash-partitioned by ``key`` and sorted, which makes the fit repeatable for
-    a given partition count.
+           label_col: str = "cluster") -> KMeansResult:
+    """Euclidean k-means with every row nearest to its own cluster's mean (see ``fit_centres``).
+
+    If the passes run out before the means settle, ``NotConverged`` is raised instead of
+    returning labels that are not final. Clusters are numbered by sorted centre, so the
+    numbering does not depend on the fit's internal order.
     """
     columns = list(columns)
     n = df.count()
     if n < k:
         raise TooFewRows(f"{n} rows cannot form {k} clusters")
-    partitions = max(1, df.sparkSession.sparkContext.defaultParallelism)
-    ordered = df.repartition(partitions, key).sortWithinPartitions(key) if key in df.columns else df
-    assembled = VectorAssembler(inputCols=columns, outputCol="_features", handleInvalid="error").transform(
-        ordered.select(*columns).na.drop())
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="_features",
-                   predictionCol="_fit_label").fit(assembled)
-    centres = [list(map(float, c)) for c in model.clusterCenters()]
-    passes = model.summary.numIter
-    while len(centres) < k:
-        centres.append(centres[-1])
-    refinements = 0
-    while True:
-        labelled = label_nearest(df, columns, centres, label_col)
-        means, sizes = _cluster_means(labelled, columns, label_col, k)
-        empty = [i for i, s in enumerate(sizes) if s == 0]
-        if empty:
-            taken = {tuple(c) for c in centres}
-            for i in empty:
-                point = _farthest_row(labelled, columns, centres, label_col, taken)
-                means[i] = point
-                taken.add(tuple(point))
-        if _same_points(means, centres):
-            break
-        if passes + refinements >= max_iter:
-            raise NotConverged(f"k-means with k={k} still moves after max_iter={max_iter} passes; allow more")
-        centres = means
-        refinements += 1
-    order = sorted(range(k), key=lambda i: tuple(centres[i]))
-    centres = [centres[i] for i in order]
-    labels = label_nearest(df, columns, centres, label_col)
-    best = nearest_centre(columns, centres)
-    stats = (labels.groupBy(label_col).agg(F.count(F.lit(1)).alias("_n"),
-                                          F.sum(best.getField("d2")).alias("_cost")).collect())
-    by_label = {r[label_col]: r for r in stats}
-    sizes = [int(by_label[i]["_n"]) if i in by_label else 0 for i in range(k)]
-    wcss = float(sum(float(r["_cost"]) for r in stats))
-    return KMeansResult(labels, centres, wcss, sizes, refinements)
+    fit = fit_centres(distinct_points(df, columns), columns, [k], seed, max_iter)[k]
+    order = sorted(range(k), key=lambda i: tuple(fit.centres[i]))
+    centres = [fit.centres[i] for i in order]
+    return KMeansResult(label_nearest(df, columns, centres, label_col), centres, fit.cost, [fit.sizes[i] for i in order], fit.passes)
 
 
 def total_sum_of_squares(df: DataFrame, columns) -> float:
@@ -195,22 +222,11 @@ def total_sum_of_squares(df: DataFrame, columns) -> float:
     return float(sum(row[c] or 0.0 for c in columns))
 
 
-def elbow_curve(df: DataFrame, columns, ks=range(1, 11), seed: int = 42, max_iter: int = 300,
-                key: str = "user_id", parallelism: int = 4) -> list[tuple[int, float]]:
-    """``(k, wcss)`` for each k; k = 1 uses the closed form.
-
-    The fits for different k are independent, so up to ``parallelism`` of
-    them run at once from driver threads; each fit is itself distributed.
-    """
-    from concurrent.futures import ThreadPoolExecutor
-
-    def cost(k: int) -> tuple[int, float]:
-        if k == 1:
-            return 1, total_sum_of_squares(df, columns)
-        return k, kmeans(df, columns, k=k, seed=seed, max_iter=max_iter, key=key).wcss
-
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        return list(pool.map(cost, list(ks)))
+def elbow_curve(df: DataFrame, columns, ks=range(1, 11), seed: int = 42, max_iter: int = 300) -> list[tuple[int, float]]:
+    """``(k, wcss)`` for each k, all fitted together; k = 1 uses the closed form."""
+    costs = {k: fit.cost for k, fit in fit_centres(distinct_points(df, columns), columns, [k for k in ks if k > 1],
+                                                   seed, max_iter).items()}
+    return [(k, costs[k] if k > 1 else total_sum_of_squares(df, columns)) for k in ks]
 
 
 def principal_components(df: DataFrame, columns, n_components: int = 2):

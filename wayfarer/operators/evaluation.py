@@ -93,12 +93,18 @@ def fold_metrics(predictions: DataFrame, fold_col: str = "fold", label_col: str
                  (F.sum(F.col("f") * F.col("y_test_count")) / n).alias("f1")))
 
 
-def _score_buckets(score: Column, buckets: int) -> Column:
-    return F.least(F.greatest(F.floor(score * F.lit(buckets)), F.lit(0)), F.lit(buckets - 1)).cast("int")
+def score_buckets(scores: DataFrame, buckets: int = 128) -> DataFrame:
+    """Add ``_b``, a bucket number that rises with ``score``; about as many rows fall into each.
+
+    The edges are approximate quantiles, so scores crowded near 0 or 1 still spread out.
+    """
+    edges = scores.agg(F.percentile_approx("score", [i / buckets for i in range(1, buckets)], 10_000).alias("_edges"))
+    below = F.filter("_edges", lambda edge: edge < F.col("score"))
+    return scores.join(F.broadcast(edges)).withColumn("_b", F.size(below)).drop("_edges")
 
 
 def fold_roc_auc(scores: DataFrame, n_classes: int, fold_col: str = "fold", label_col: str = "label",
-                 probability_col: str = "probability", buckets: int = 1024) -> DataFrame:
+                 probability_col: str = "probability", buckets: int = 128) -> DataFrame:
     """Per fold: one-vs-rest ROC AUC weighted by class size; ties count half.
 
     AUC of class c = sum over positive scores s of (negatives below s + half
@@ -111,8 +117,8 @@ def fold_roc_auc(scores: DataFrame, n_classes: int, fold_col: str = "fold", labe
                              F.posexplode(F.col(probability_col)).alias("cls", "score"))
     counts = (exploded.groupBy("fold", "cls", "score")
               .agg(F.count_if(F.col("label") == F.col("cls")).alias("pos"),
-                   F.count_if(F.col("label") != F.col("cls")).alias("neg"))
-              .withColumn("_b", _score_buckets(F.col("score"), buckets)))
+                   F.count_if(F.col("label") != F.col("cls")).alias("neg")))
+    counts = score_buckets(counts, buckets)
     per_bucket = counts.groupBy("fold", "cls", "_b").agg(F.sum("neg").alias("_bn"))
     offsets = per_bucket.withColumn(
         "_off", F.sum("_bn").over(Window.partitionBy("fold", "cls").orderBy("_b")) - F.col("_bn")).drop("_bn")

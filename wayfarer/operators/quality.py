@@ -122,10 +122,6 @@ def expect_unique(df: DataFrame, column: str) -> DataFrame:
     return check_rules(df, [Rule("unique", column)])
 
 
-def expect_between(df: DataFrame, column: str, minimum=None, maximum=None) -> DataFrame:
-    return check_rules(df, [Rule("between", column, minimum, maximum)])
-
-
 def validate(df: DataFrame, rules=USER_FEATURE_RULES) -> list[dict]:
     """Check ``rules`` and raise ``ValidationFailed`` if any fails; returns the rule rows."""
     results = [r.asDict() for r in check_rules(df, rules).collect()]

@@ -118,18 +118,19 @@ def gold_trip_features(spark: SparkSession, data_dir: str, out_dir: str | None =
     members = feats.select("user_id")
     hot = hot_keys(counts, "user_id", "session_rows", rows_per_task)
     gold_sessions = salted_semi_join(silver.sessions, members, "user_id", hot)
-    trips = gold_sessions.where(F.col("trip_id").isNotNull()).select("trip_id").distinct()
-    gold = {
-        "users_gold": members,
-        "sessions_gold": gold_sessions,
-        "flights_gold": cohort.bookings_of_trips(silver.flights, trips),
-        "hotels_gold": cohort.bookings_of_trips(silver.hotels, trips),
-        "user_features_gold": feats,
-    }
-    failed = [s for s in export_tables(gold, root) if not s.ok]
+    _export_gold({"users_gold": members, "sessions_gold": gold_sessions, "user_features_gold": feats}, root)
+    # The cohort's trips come from the sessions just written, so their wide join runs once.
+    written = spark.read.parquet(f"{root}/sessions_gold")
+    trips = written.where(F.col("trip_id").isNotNull()).select("trip_id").distinct()
+    _export_gold({"flights_gold": cohort.bookings_of_trips(silver.flights, trips),
+                  "hotels_gold": cohort.bookings_of_trips(silver.hotels, trips)}, root)
+    return feats
+
+
+def _export_gold(tables: dict[str, DataFrame], root: str) -> None:
+    failed = [s for s in export_tables(tables, root) if not s.ok]
     if failed:
         raise RuntimeError(f"gold export failed for {[s.table_name for s in failed]}: {failed[0].error}")
-    return feats
 
 
 def session_behaviour(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
@@ -185,17 +186,17 @@ def segment_travellers(feats: DataFrame, k: int = 4, seed: int = 42, max_iter: i
 
 
 def traveller_segments_result(spark: SparkSession, data_dir: str, k: int = 4, seed: int = 42,
-                              fmt: str = "parquet", run_id: str | None = None) -> Segments:
+                              fmt: str = "parquet", run_id: str | None = None, max_iter: int = 300) -> Segments:
     run_id = run_id or default_run_id()
     feats = materialize(trip_features_table(spark, data_dir, fmt=fmt), f"trip-features-{run_id}")
-    return segment_travellers(feats, k=k, seed=seed)
+    return segment_travellers(feats, k=k, seed=seed, max_iter=max_iter)
 
 
 def traveller_segments(spark: SparkSession, data_dir: str, out_dir: str | None = None, run_id: str | None = None,
-                       k: int = 4, seed: int = 42, fmt: str = "parquet") -> DataFrame:
+                       k: int = 4, seed: int = 42, fmt: str = "parquet", max_iter: int = 300) -> DataFrame:
     """Segment active users on scaled trip-keyed features; write the segment profile."""
     run_id = run_id or default_run_id()
-    seg = traveller_segments_result(spark, data_dir, k=k, seed=seed, fmt=fmt, run_id=run_id)
+    seg = traveller_segments_result(spark, data_dir, k=k, seed=seed, fmt=fmt, run_id=run_id, max_iter=max_iter)
     root = resolve_out_dir(spark, out_dir, "segments")
     profile = profiling.cluster_profile(seg.rows, seg.scaled, TRIP_FEATURES, label_col="cluster")
     profile.write.mode("overwrite").parquet(f"{root}/segment_profile_{run_id}")
@@ -204,9 +205,8 @@ def traveller_segments(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def minmax_scaled_features(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
     """The six trip-keyed features min-max scaled over all active users."""
-    feats = trip_features_table(spark, data_dir, fmt=fmt)
     columns = list(TRIP_FEATURES)
-    ranges = clustering.column_ranges(feats, columns)
+    feats, ranges = clustering.store_with_ranges(trip_features_table(spark, data_dir, fmt=fmt), columns, "trip-features")
     return feats.select("user_id", *[v.alias(c) for c, v in clustering.minmax_columns(columns, ranges).items()])
 
 
@@ -215,10 +215,11 @@ def feature_correlations(spark: SparkSession, data_dir: str, fmt: str = "parquet
     return clustering.correlation_pairs(trip_features_table(spark, data_dir, fmt=fmt), TRIP_FEATURES)
 
 
-def elbow_curve(spark: SparkSession, data_dir: str, ks=range(1, 11), seed: int = 42, fmt: str = "parquet") -> DataFrame:
+def elbow_curve(spark: SparkSession, data_dir: str, ks=range(1, 11), seed: int = 42, fmt: str = "parquet",
+                max_iter: int = 300) -> DataFrame:
     """Within-cluster sum of squares for each k on the scaled features."""
     scaled = materialize(minmax_scaled_features(spark, data_dir, fmt=fmt), "scaled-trip-features")
-    curve = clustering.elbow_curve(scaled, list(TRIP_FEATURES), ks=ks, seed=seed)
+    curve = clustering.elbow_curve(scaled, list(TRIP_FEATURES), ks=ks, seed=seed, max_iter=max_iter)
     return spark.createDataFrame([(int(k), float(w)) for k, w in curve], "k int, wcss double")
 
 

@@ -64,25 +64,19 @@ def run_perk_assignment(spark: SparkSession, data_dir: str, out_dir: str | None
                         run_id: str | None = None, dry_run: bool = False,
                         min_sessions: int = cohort.DEFAULT_MIN_SESSIONS,
                         start_date: str = cohort.DEFAULT_START_DATE, k: int = 4, seed: int = 42,
-                        fmt: str = "parquet") -> PerkRun:
+                        fmt: str = "parquet", max_iter: int = 300) -> PerkRun:
     """Clean, select the cohort, build features, segment, attach perks, validate, publish.
 
     Validation runs before anything is written and raises
     ``quality.ValidationFailed`` on a broken rule. A dry run stops after
-    validation and writes nothing at all.
+    validation and publishes nothing; its features are still stored under the checkpoint folder.
     """
     run_id = run_id or default_run_id()
     tables = load_raw_tables(spark, data_dir, fmt)
-    feats = build_user_features(tables, min_sessions, start_date)
-    feats.persist()
-    try:
-        rules = quality.validate(feats, quality.USER_FEATURE_RULES)
-        # The published tables must agree with each other, so they all start from one stored copy.
-        stored = feats if dry_run else materialize(feats, f"user-features-{run_id}")
-        result = cluster_users(stored, k=k, seed=seed)
-    finally:
-        # A later run in the same session has to see the tables as they are then.
-        feats.unpersist()
+    # All that follows reads one stored copy, so published tables agree with each other.
+    feats = materialize(build_user_features(tables, min_sessions, start_date), f"user-features-{run_id}")
+    rules = quality.validate(feats, quality.USER_FEATURE_RULES)
+    result = cluster_users(feats, k=k, seed=seed, max_iter=max_iter)
     rows = assign_perks(result.labels).select(
         "user_id", "total_sessions", "total_nights", "avg_discount_rate", "total_bookings",
         F.col("cluster_id").cast("int"), "perk")

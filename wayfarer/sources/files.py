@@ -74,9 +74,3 @@ def export_tables(tables: dict[str, DataFrame], folder: str, fmt: str = "parquet
         except Exception as exc:
             statuses.append(ExportStatus(name, path, None, False, f"{type(exc).__name__}: {exc}"[:500]))
     return statuses
-
-
-def status_frame(spark: SparkSession, statuses: list[ExportStatus]) -> DataFrame:
-    """Export results as ``(table_name, rows)`` for the tables that were written."""
-    rows = [(s.table_name, s.rows) for s in statuses if s.ok]
-    return spark.createDataFrame(rows, "table_name string, rows bigint")
