@@ -26,6 +26,21 @@ BLOCK_IDS = 1_000_000
 LEAST_COUNT = 4
 
 
+def _grouped(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A number for every pair, equal where pairs are, and the pair behind each number.
+
+    Pairs are numbered by a hash; only those that meet another one there are sorted.
+    """
+    bits = max(4, len(pairs).bit_length() - 1)
+    group = (pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - bits)).astype(np.int64)
+    found = np.zeros(1 << bits, np.uint64)
+    found[group] = pairs
+    others = np.flatnonzero(found[group] != pairs)
+    more, number = np.unique(pairs[others], return_inverse=True)
+    group[others] = len(found) + number
+    return group, np.concatenate([found, more])
+
+
 def compress(ids: np.ndarray, end_id: int, least: int = LEAST_COUNT) -> tuple[np.ndarray, np.ndarray, int]:
     """Symbols, rules (one pair per row) and the first new symbol, for one block.
 
@@ -34,41 +49,48 @@ def compress(ids: np.ndarray, end_id: int, least: int = LEAST_COUNT) -> tuple[np
     """
     first = int(ids.max(initial=end_id)) + 1
     symbols, rules, known = ids.astype(np.uint32), [np.empty((0, 2), np.uint32)], first
-    ends = symbols == end_id
-    live = ~ends  # places whose pair may still be frequent; a pair that is not never becomes so
+    ends = np.arange(first) == end_id  # by symbol
+    live = ~ends[symbols]  # places whose pair may still be frequent; a pair that is not never becomes so
     live[-1:] = False
     while True:
         at = np.flatnonzero(live)
-        pairs = symbols[at].astype(np.uint64) << np.uint64(32) | symbols[at + 1]
+        left, right = symbols[at], symbols[at + 1]
+        group, found = _grouped(left.astype(np.uint64) << np.uint64(32) | right)
         # A run of one repeated symbol overlaps with itself: count every second pair of the run.
-        goes_on = np.zeros(len(at), bool)
-        goes_on[1:] = (np.diff(at) == 1) & (pairs[1:] == pairs[:-1])
-        run_start = np.maximum.accumulate(np.where(goes_on, 0, np.arange(len(at))))
-        apart = (np.arange(len(at)) - run_start) % 2 == 0
-        found, group = np.unique(pairs, return_inverse=True)
-        counts = np.bincount(group[apart], minlength=len(found))
-        frequent = counts[group] >= least
-        live[at[~frequent]] = False
-        if not frequent.any():
+        twins = np.flatnonzero(left == right)
+        number = np.arange(len(twins))
+        goes_on = np.diff(at[twins], prepend=-2) == 1
+        overlaps = twins[(number - np.maximum.accumulate(np.where(goes_on, 0, number))) % 2 == 1]
+        counts = np.bincount(group, minlength=len(found))
+        np.subtract.at(counts, group[overlaps], 1)
+        chosen = (counts >= least)[group]
+        live[at] = chosen
+        chosen[overlaps] = False
+        at, group = at[chosen], group[chosen]
+        if not len(at):
             return symbols, np.concatenate(rules), first
-        at, group = at[frequent & apart], group[frequent & apart]
         # Where pairs overlap, the more frequent one wins; equal ones are ranked by a scrambled number.
-        rank = counts[group] << 32 | group * 0x9E3779B1 & 0xFFFFFFFF
-        wins, touching = np.ones(len(at), bool), np.diff(at) == 1
-        wins[:-1] &= ~touching | (rank[:-1] > rank[1:])
-        wins[1:] &= ~touching | (rank[1:] > rank[:-1])
-        chosen = np.bincount(group[wins], minlength=len(found)) >= least
-        wins &= chosen[group]
-        at, names = at[wins], (known + np.cumsum(chosen) - 1)[group[wins]]
-        rules.append(np.stack([found[chosen] >> np.uint64(32), found[chosen] & np.uint64(0xFFFFFFFF)], 1).astype(np.uint32))
-        known += len(rules[-1])
-        symbols[at], ends[at] = names, ends[at + 1]
-        live[at] = True
-        live[at[at > 0] - 1] = True
+        touching = np.flatnonzero(at[1:] == at[:-1] + 1)
+        here, there = group[touching], group[touching + 1]
+        lead = counts[here] - counts[there]
+        lead = np.where(lead == 0, (here * 0x9E3779B1 & 0xFFFFFFFF) - (there * 0x9E3779B1 & 0xFFFFFFFF), lead)
+        wins = np.ones(len(at), bool)
+        wins[touching[lead <= 0]] = False
+        wins[touching[lead >= 0] + 1] = False
+        taken = np.bincount(group[wins], minlength=len(found)) >= least
+        wins &= taken[group]
+        at, names = at[wins], (known - 1 + np.cumsum(taken, dtype=np.uint32))[group[wins]]
+        pairs = found[taken]
+        rules.append(np.stack([pairs >> np.uint64(32), pairs & np.uint64(0xFFFFFFFF)], 1).astype(np.uint32))
+        ends = np.append(ends, ends[rules[-1][:, 1]])
+        known += len(pairs)
+        symbols[at] = names
+        live[at] = ~ends[names]
+        before = at[at > 0] - 1
+        live[before] = ~ends[symbols[before]]
         keep = np.ones(len(symbols), bool)
         keep[at + 1] = False
-        symbols, ends, live = symbols[keep], ends[keep], live[keep]
-        live &= ~ends
+        symbols, live = symbols[keep], live[keep]
         live[-1:] = False
 
 
