@@ -106,6 +106,18 @@ def test_token_files_round_trip(spark, docs, scratch):
         start += len(ids)
 
 
+def test_single_documents_are_read_without_the_others(spark, docs, scratch):
+    path = f"{scratch}/token-files-to-search"
+    token_files.write_token_files(docs, path, tokenizer_file("byte_bpe_50k.json"), end_id=2)
+    whole = {r.doc_id: np.frombuffer(r.ids, np.uint32) for r in token_files.read_token_files(spark, path).collect()}
+    keys = [0, 3, 36, 37, len(TEXTS) - 1, 10 ** 6]
+    for start, stop in ((0, None), (2, 9), (5, 6), (0, 1), (40, 400)):
+        found = token_files.read_some_ids(spark, path, keys, start, stop).collect()
+        assert {r.doc_id for r in found} == set(keys[:-1])
+        for r in found:
+            assert np.frombuffer(r.ids, np.uint32).tolist() == whole[r.doc_id][start:stop].tolist()
+
+
 def test_grammar_expands_to_the_same_ids():
     pick = np.random.default_rng(3)
     for ids in (np.full(1001, 7), pick.integers(0, 6, 5000), np.zeros(1), np.tile([4, 5, 6, 2], 300)):

@@ -26,21 +26,6 @@ BLOCK_IDS = 1_000_000
 LEAST_COUNT = 4
 
 
-def _grouped(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A number for every pair, equal where pairs are, and the pair behind each number.
-
-    Pairs are numbered by a hash; only those that meet another one there are sorted.
-    """
-    bits = max(4, len(pairs).bit_length() - 1)
-    group = (pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - bits)).astype(np.int64)
-    found = np.zeros(1 << bits, np.uint64)
-    found[group] = pairs
-    others = np.flatnonzero(found[group] != pairs)
-    more, number = np.unique(pairs[others], return_inverse=True)
-    group[others] = len(found) + number
-    return group, np.concatenate([found, more])
-
-
 def compress(ids: np.ndarray, end_id: int, least: int = LEAST_COUNT) -> tuple[np.ndarray, np.ndarray, int]:
     """Symbols, rules (one pair per row) and the first new symbol, for one block.
 
@@ -55,7 +40,9 @@ def compress(ids: np.ndarray, end_id: int, least: int = LEAST_COUNT) -> tuple[np
     while True:
         at = np.flatnonzero(live)
         left, right = symbols[at], symbols[at + 1]
-        group, found = _grouped(left.astype(np.uint64) << np.uint64(32) | right)
+        # Arrow numbers the different pairs with a hash table, which is quicker than sorting them.
+        pairs = pa.array(left.astype(np.uint64) << np.uint64(32) | right).dictionary_encode()
+        group, found = pairs.indices.to_numpy().astype(np.int64), pairs.dictionary.to_numpy()
         # A run of one repeated symbol overlaps with itself: count every second pair of the run.
         twins = np.flatnonzero(left == right)
         number = np.arange(len(twins))
@@ -94,6 +81,17 @@ def compress(ids: np.ndarray, end_id: int, least: int = LEAST_COUNT) -> tuple[np
         live[-1:] = False
 
 
+def spell(symbols: np.ndarray, rules: np.ndarray, first: int) -> np.ndarray:
+    """The ids behind symbols: each pass replaces new symbols by their pairs."""
+    while (new := symbols >= first).any():
+        ends = np.cumsum(1 + new)
+        longer = np.empty(ends[-1], np.uint32)
+        longer[ends - 1] = symbols
+        longer[ends[new] - 2], longer[ends[new] - 1] = rules[symbols[new] - first].T
+        symbols = longer
+    return symbols
+
+
 class Grammar:
     """Expands symbols of one block back to ids."""
 
@@ -104,14 +102,7 @@ class Grammar:
             if (lengths == self.lengths[first:]).all():
                 break
             self.lengths[first:] = lengths
-        spelled = rules.ravel()
-        while (new := spelled >= first).any():
-            ends = np.cumsum(1 + new)
-            longer = np.empty(ends[-1], np.uint32)
-            longer[ends - 1] = spelled
-            longer[ends[new] - 2], longer[ends[new] - 1] = rules[spelled[new] - first].T
-            spelled = longer
-        self.ids = np.concatenate([np.arange(first, dtype=np.uint32), spelled])
+        self.ids = np.concatenate([np.arange(first, dtype=np.uint32), spell(rules.ravel(), rules, first)])
         self.starts = np.cumsum(self.lengths) - self.lengths
 
     def expand(self, symbols: np.ndarray) -> np.ndarray:
@@ -208,6 +199,40 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         "doc_id", (F.col("shard_start") + F.col("in_shard")).alias("start"), "n_tokens", "ids")
 
 
+def read_some_ids(spark: SparkSession, path: str, keys: list, start: int = 0, stop: int | None = None) -> DataFrame:
+    """Ids ``start`` to ``stop`` of the documents with these keys: doc_id and ids (unsigned 32-bit).
+
+    Only their blocks are read, and of these only the symbols that the wanted ids lie in are
+    spelled out. Repeated keys give a row for each document, unknown keys none.
+    """
+    blocks = spark.read.parquet(path)
+    kind = blocks.schema["doc_ids"].dataType
+    chosen = set(keys)
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, ids = [], []
+            for row in batch.to_pylist():
+                symbols = np.frombuffer(row["symbols"], f"u{row['symbol_bytes']}")
+                rules, first = np.frombuffer(row["rules"], np.uint32).reshape(-1, 2), row["first_new"]
+                longer = np.frombuffer(row["expansion_lengths"], np.uint32)
+                starts = [*row["symbol_starts"], len(symbols)]
+                for at in (i for i, key in enumerate(row["doc_ids"]) if key in chosen):
+                    own = symbols[starts[at]:starts[at + 1]]
+                    lengths = np.ones(len(own), np.int64)
+                    lengths[own >= first] = longer[own[own >= first] - first]
+                    ends, last = np.cumsum(lengths), row["n_tokens"][at] if stop is None else stop
+                    wanted = (ends > start) & (ends - lengths < last)
+                    before = int((ends - lengths)[wanted][:1].sum())  # ids before the first of these symbols
+                    found.append(row["doc_ids"][at])
+                    ids.append(spell(own[wanted].astype(np.uint32), rules, first)[max(0, start - before):last - before].tobytes())
+            yield pa.RecordBatch.from_arrays([pa.array(found, batch.schema.field("doc_ids").type.value_type),
+                                              pa.array(ids, pa.binary())], ["doc_id", "ids"])
+
+    overlap = F.arrays_overlap("doc_ids", F.array(*map(F.lit, keys)).cast(kind))
+    return blocks.where(overlap).mapInArrow(decode, f"doc_id {kind.elementType.simpleString()}, ids binary")
+
+
 def store_documents(spark: SparkSession, data_dir: str, path: str | None = None, end_id: int = 2,
                     tokenizer_path: str | None = None) -> DataFrame:
     """Write all documents as compressed token files, read them back and list each with a checksum."""
