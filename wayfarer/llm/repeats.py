@@ -200,6 +200,14 @@ def _earlier_windows(docs: DataFrame, hits: DataFrame, units: Units, groups: int
     return materialize(sent.groupBy("bucket").applyInArrow(compare, _FOUND), "earlier-windows")
 
 
+def deal_texts(docs: DataFrame) -> tuple[DataFrame, int]:
+    """Give every text its group in ``part``; also returns the number of groups."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    groups = max(LEAST_GROUPS, size // GROUP_BYTES)
+    return docs.select(F.col("doc_id").cast("long"), "text",
+                       F.pmod(F.xxhash64("doc_id"), F.lit(groups)).cast("long").alias("part")), groups
+
+
 def cut_repeats(docs: DataFrame, units: Units, cut: Callable[[str, np.ndarray], tuple], columns: pa.Schema,
                 ddl: str) -> DataFrame:
     """``doc_id`` and ``cut(text, repeated)`` for every text; ``repeated`` marks symbols in a covered window.
@@ -207,10 +215,7 @@ def cut_repeats(docs: DataFrame, units: Units, cut: Callable[[str, np.ndarray],
     ``docs`` has unique integers ``doc_id`` and ``text`` without nulls. ``columns`` and ``ddl``
     both describe what ``cut`` returns.
     """
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    groups = max(LEAST_GROUPS, size // GROUP_BYTES)
-    docs = docs.select(F.col("doc_id").cast("long"), "text",
-                       F.pmod(F.xxhash64("doc_id"), F.lit(groups)).cast("long").alias("part"))
+    docs, groups = deal_texts(docs)
     hits = _repeated_anchors(docs, units, groups)
     earlier = _earlier_windows(docs, hits, units, groups)
 
