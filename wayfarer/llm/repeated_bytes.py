@@ -73,6 +73,12 @@ class Stretches:
         self.start, self.bucket = self.at[self.first], (marks[self.first] % np.uint64(groups)).astype(np.int64)
 
 
+def _numbered(names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each name stands first, and for every place which of these names it has."""
+    which = pa.array(names).dictionary_encode().indices.to_numpy()  # numbered as they come
+    return np.flatnonzero(np.diff(np.maximum.accumulate(which), prepend=-1)), which
+
+
 def _ranges(start: np.ndarray, count: np.ndarray) -> np.ndarray:
     """The numbers from each start on, ``count`` of them, one range after the other."""
     return np.repeat(start - (np.cumsum(count) - count), count) + np.arange(count.sum())
@@ -97,13 +103,13 @@ def _earlier_strings(docs: DataFrame, hits: DataFrame, units: Units, groups: int
         count = np.concatenate([np.zeros(0, np.int64), *counts])
         length = count + window - 1
         names = window_names(_spread_bits(np.frombuffer(b"".join(sent.column("data").to_pylist()), np.uint8)), window)
-        names = names[_ranges(np.cumsum(length) - length, count)]
-        doc = np.repeat(np.concatenate([unpack(d) for d in sent.column("docs").to_pylist()]).view(np.int64), count)
-        order = np.lexsort((doc, names))
-        fresh = np.diff(names[order], prepend=~names[order[:1]]) != 0
-        head = np.maximum.accumulate(np.where(fresh, np.arange(len(order)), 0))
+        doc = np.concatenate([unpack(d) for d in sent.column("docs").to_pylist()]).view(np.int64)
+        order = np.argsort(doc, kind="stable")  # so a name stands first where its earliest text is
+        names = names[_ranges((np.cumsum(length) - length)[order], count[order])]
+        first, which = _numbered(names)
+        doc = np.repeat(doc[order], count[order])
         later = np.zeros(len(names), bool)
-        later[order] = doc[order] > doc[order[head]]
+        later[_ranges((np.cumsum(count) - count)[order], count[order])] = doc > doc[first][which]
         ends = np.cumsum([c.sum() for c in counts])
         return pa.table({"part": sent.column("part"), "bucket": sent.column("bucket"),
                          "later": pa.array([np.packbits(bits).tobytes() for bits in np.split(later, ends[:-1])], pa.binary())})
@@ -138,12 +144,12 @@ def _without_repeats(docs: DataFrame, units: Units) -> DataFrame:
         sent = Stretches(group, known, window, groups)
         covered = sent.at
         if len(covered):
-            outside = [np.zeros(0, np.uint64)]
+            first, which = _numbered(sent.names)
+            outside = np.zeros(len(first), bool)
             for bucket, at in repeats._slices(sent.bucket):
                 strings = _ranges(sent.first[at], sent.count[at])
-                outside.append(sent.names[strings[np.unpackbits(np.frombuffer(bits[bucket], np.uint8), count=len(strings)) > 0]])
-            _, first, which = np.unique(sent.names, return_index=True, return_inverse=True)
-            covered = covered[(covered > covered[first[which]]) | np.isin(sent.names, np.concatenate(outside))]
+                outside[which[strings[np.unpackbits(np.frombuffer(bits[bucket], np.uint8), count=len(strings)) > 0]]] = True
+            covered = covered[(np.arange(len(which)) > first[which]) | outside[which]]
         gone = np.split(repeats._spread(covered, 0, window - 1, len(group.text)), np.cumsum(group.sizes)[:-1])
         rows = [_cut(text.as_py(), marks) for text, marks in zip(group.docs.column("text"), gone, strict=False)]
         done = repeats._table(rows, ["n_bytes", "n_removed", "n_spans", "kept"], [pa.int64(), pa.int64(), pa.int64(), pa.binary()])
