@@ -73,10 +73,15 @@ class Stretches:
         self.start, self.bucket = self.at[self.first], (marks[self.first] % np.uint64(groups)).astype(np.int64)
 
 
-def _numbered(names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each name stands first, and for every place which of these names it has."""
-    which = pa.array(names).dictionary_encode().indices.to_numpy()  # numbered as they come
-    return np.flatnonzero(np.diff(np.maximum.accumulate(which), prepend=-1)), which
+def _shared(names: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The places whose name may stand elsewhere too; where among them each name stands first; and which name they have.
+
+    Most names are alone in their slot of a large table, which is quicker to see than to number them all.
+    """
+    slot = (names >> np.uint64(63 - len(names).bit_length())).astype(np.int64)
+    places = np.flatnonzero(np.bincount(slot)[slot] > 1) if len(names) else slot
+    which = pa.array(names[places]).dictionary_encode().indices.to_numpy()  # numbered as they come
+    return places, np.flatnonzero(np.diff(np.maximum.accumulate(which), prepend=-1)), which
 
 
 def _ranges(start: np.ndarray, count: np.ndarray) -> np.ndarray:
@@ -106,10 +111,10 @@ def _earlier_strings(docs: DataFrame, hits: DataFrame, units: Units, groups: int
         doc = np.concatenate([unpack(d) for d in sent.column("docs").to_pylist()]).view(np.int64)
         order = np.argsort(doc, kind="stable")  # so a name stands first where its earliest text is
         names = names[_ranges((np.cumsum(length) - length)[order], count[order])]
-        first, which = _numbered(names)
-        doc = np.repeat(doc[order], count[order])
+        places, first, which = _shared(names)
+        doc = np.repeat(doc[order], count[order])[places]
         later = np.zeros(len(names), bool)
-        later[_ranges((np.cumsum(count) - count)[order], count[order])] = doc > doc[first][which]
+        later[_ranges((np.cumsum(count) - count)[order], count[order])[places]] = doc > doc[first][which]
         ends = np.cumsum([c.sum() for c in counts])
         return pa.table({"part": sent.column("part"), "bucket": sent.column("bucket"),
                          "later": pa.array([np.packbits(bits).tobytes() for bits in np.split(later, ends[:-1])], pa.binary())})
@@ -144,12 +149,14 @@ def _without_repeats(docs: DataFrame, units: Units) -> DataFrame:
         sent = Stretches(group, known, window, groups)
         covered = sent.at
         if len(covered):
-            first, which = _numbered(sent.names)
-            outside = np.zeros(len(first), bool)
+            outside = np.zeros(len(covered), bool)
             for bucket, at in repeats._slices(sent.bucket):
                 strings = _ranges(sent.first[at], sent.count[at])
-                outside[which[strings[np.unpackbits(np.frombuffer(bits[bucket], np.uint8), count=len(strings)) > 0]]] = True
-            covered = covered[(np.arange(len(which)) > first[which]) | outside[which]]
+                outside[strings[np.unpackbits(np.frombuffer(bits[bucket], np.uint8), count=len(strings)) > 0]] = True
+            places, first, which = _shared(sent.names)
+            known = np.bincount(which, outside[places], len(first)) > 0  # a stretch was sent for its earliest text only
+            outside[places] = known[which] | (np.arange(len(which)) > first[which])
+            covered = covered[outside]
         gone = np.split(repeats._spread(covered, 0, window - 1, len(group.text)), np.cumsum(group.sizes)[:-1])
         rows = [_cut(text.as_py(), marks) for text, marks in zip(group.docs.column("text"), gone, strict=False)]
         done = repeats._table(rows, ["n_bytes", "n_removed", "n_spans", "kept"], [pa.int64(), pa.int64(), pa.int64(), pa.binary()])
