@@ -8,7 +8,7 @@ import pytest
 
 from wayfarer.sources.tables import SESSIONS_SCHEMA
 from wayfarer.streaming.sessions import (
-    active_user_table, run_active_user_counts, run_session_ingest, silver_session_table, upsert_sessions,
+    active_user_counts, latest_sessions, run_active_user_counts, run_session_ingest, upsert_sessions,
 )
 
 # Made-up session rows: s1 has a corrected re-export with a later end and more clicks.
@@ -37,20 +37,24 @@ def _frame(spark, rows):
 
 
 def test_upsert_keeps_latest_version_and_is_idempotent(spark, folder):
-    table = silver_session_table(spark, f"{folder}/table")
-    upsert_sessions(table, _frame(spark, SESSIONS[:2]))
-    upsert_sessions(table, _frame(spark, SESSIONS[2:]))
-    once = sorted(map(tuple, table.read().collect()))
-    upsert_sessions(table, _frame(spark, SESSIONS[2:]))
-    again = sorted(map(tuple, table.read().collect()))
-    assert once == again
+    table, other = f"{folder}/table", f"{folder}/other"
+
+    def rows(path):
+        return sorted(map(tuple, latest_sessions(spark, path).collect()))
+
+    upsert_sessions(_frame(spark, SESSIONS[:2]), table, 0)
+    upsert_sessions(_frame(spark, SESSIONS[2:]), table, 1)
+    once = rows(table)
+    upsert_sessions(_frame(spark, SESSIONS[2:]), table, 1)  # the same batch again
+    assert rows(table) == once
+    upsert_sessions(_frame(spark, SESSIONS[2:]), table, 2)  # the same rows as a new batch
+    assert rows(table) == once
     by_id = {r[0]: r for r in once}
     assert sorted(by_id) == ["s1", "s2", "s3"]
     assert by_id["s1"][5] == 8 and by_id["s3"][6] is True and by_id["s3"][3] is None
 
-    all_at_once = silver_session_table(spark, f"{folder}/other")
-    upsert_sessions(all_at_once, _frame(spark, list(reversed(SESSIONS))))
-    assert sorted(map(tuple, all_at_once.read().collect())) == once
+    upsert_sessions(_frame(spark, list(reversed(SESSIONS))), other, 0)
+    assert rows(other) == once
 
 
 def test_stream_restart_neither_loses_nor_doubles(spark, folder):
@@ -73,19 +77,12 @@ def test_running_counts_survive_restart(spark, folder):
     run_active_user_counts(spark, landing, table_root, ckpt, min_sessions=3, start_date="2023-01-04")
     _frame(spark, SESSIONS[2:]).write.mode("append").parquet(landing)
     run_active_user_counts(spark, landing, table_root, ckpt, min_sessions=3, start_date="2023-01-04")
-    rows = {r.user_id: (r.recent_sessions, r.active) for r in active_user_table(spark, table_root).read().collect()}
+    rows = {r.user_id: (r.recent_sessions, r.active) for r in active_user_counts(spark, table_root).collect()}
     assert rows == {1: (4, True), 2: (1, False)}
 
 
-def test_compaction_keeps_the_table_and_later_merges(spark, folder):
-    table = silver_session_table(spark, f"{folder}/table")
-    upsert_sessions(table, _frame(spark, SESSIONS[:3]))
-    before = sorted(map(tuple, table.read().collect()))
-    table.compact()
-    assert sorted(map(tuple, table.read().collect())) == before
-    upsert_sessions(table, _frame(spark, SESSIONS[3:]))
-    table.compact()
-    upsert_sessions(table, _frame(spark, SESSIONS[:1]))
-    reference = silver_session_table(spark, f"{folder}/reference")
-    upsert_sessions(reference, _frame(spark, SESSIONS))
-    assert sorted(map(tuple, table.read().collect())) == sorted(map(tuple, reference.read().collect()))
+def test_counts_without_any_session(spark, folder):
+    landing, table, ckpt = f"{folder}/landing", f"{folder}/counts", f"{folder}/ckpt"
+    _frame(spark, []).write.parquet(landing)
+    run_active_user_counts(spark, landing, table, ckpt)
+    assert active_user_counts(spark, table).count() == 0

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from wayfarer.plans.common import default_run_id, resolve_out_dir
 from wayfarer.sources import read_table
 from wayfarer.sources.tables import RAW_SCHEMAS, conform
-from wayfarer.streaming.sessions import in_file_order, silver_session_table, upsert_sessions
+from wayfarer.streaming.sessions import in_file_order, latest_sessions, upsert_sessions
 
 
 def silver_sessions_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -15,10 +15,9 @@ def silver_sessions_upsert(spark: SparkSession, data_dir: str, out_dir: str | No
     """Merge the sessions table into a keyed silver table in ``n_batches`` batches, in file order.
 
     The raw rows are numbered by file position once and written partitioned
-    by batch, so each merge reads and appends only its own batch; one
-    compaction at the end writes the table as a snapshot. The result equals a
-    single merge of the whole table, because a session's winner does not
-    depend on the order in which its versions arrive.
+    by batch, so each merge reads and writes only its own batch. The result
+    equals a single merge of the whole table, because a session's winner does
+    not depend on the order in which its versions arrive.
     """
     run_id = run_id or default_run_id()
     root = f"{resolve_out_dir(spark, out_dir, 'silver_sessions')}/{run_id}"
@@ -28,8 +27,6 @@ def silver_sessions_upsert(spark: SparkSession, data_dir: str, out_dir: str | No
     staged = f"{root}/_batches"
     numbered.write.mode("overwrite").partitionBy("batch").parquet(staged)
     batches = spark.read.parquet(staged)
-    table = silver_session_table(spark, f"{root}/table")
     for batch in range(n_batches):
-        upsert_sessions(table, batches.where(F.col("batch") == batch).drop("batch"))
-    table.compact()
-    return table.read()
+        upsert_sessions(batches.where(F.col("batch") == batch).drop("batch"), f"{root}/table", batch)
+    return latest_sessions(spark, f"{root}/table")

@@ -1,14 +1,14 @@
 """Sessions arriving over time: batch upserts and Structured Streaming jobs.
 
-* ``upsert_sessions`` merges raw sessions into a silver table keyed by
-  ``session_id``, keeping the latest version of each session (a corrected
+* ``upsert_sessions`` adds a batch of raw sessions to a silver table, which
+  ``latest_sessions`` reads as the latest version of each session (a corrected
   re-export repeats a session with a later end and more clicks).
 * ``run_session_ingest`` appends typed silver rows from a folder of raw
   session files as a stream. The file sink's log and the checkpoint make every
   raw row land exactly once, across stops and restarts.
 * ``run_active_user_counts`` keeps a running count of sessions since the
-  cohort cutoff per user in streaming state and appends the changed counts
-  of each micro-batch to a keyed log, read as the largest count per user.
+  cohort cutoff per user in streaming state and stores the changed counts of
+  each micro-batch; ``active_user_counts`` reads the largest count per user.
 
 No watermark is set: late sessions still count, and the state holds one small
 row per user.
@@ -25,7 +25,7 @@ from wayfarer.operators.cleaning import cutoff_literal
 from wayfarer.operators.cohort import DEFAULT_MIN_SESSIONS, DEFAULT_START_DATE
 from wayfarer.plans.trip_model import silver_sessions
 from wayfarer.sources.tables import SESSIONS_SCHEMA
-from wayfarer.streaming.upsert import KeyedLog, KeyedTable
+from wayfarer.streaming.upsert import create_table, latest_rows, read_batches, write_batch
 
 UPSERT_SCHEMA = StructType([
     StructField("session_id", StringType()), StructField("user_id", LongType()),
@@ -49,14 +49,14 @@ def upsert_rows(sessions: DataFrame) -> DataFrame:
                     "page_clicks", parse_flag(F.col("cancellation")).alias("cancellation")))
 
 
-def silver_session_table(spark: SparkSession, root: str) -> KeyedTable:
-    """Silver sessions keyed by ``session_id``: the latest end wins, then more clicks."""
-    return KeyedTable(spark, root, "session_id", UPSERT_SCHEMA, order=["session_end", "page_clicks"])
+def upsert_sessions(batch: DataFrame, path: str, number: int) -> None:
+    """Add raw sessions to the silver table at ``path`` as batch ``number``."""
+    write_batch(upsert_rows(batch), path, number)
 
 
-def upsert_sessions(table: KeyedTable, batch: DataFrame) -> int:
-    """Merge one batch of raw sessions; returns the merge's sequence number."""
-    return table.merge(upsert_rows(batch))
+def latest_sessions(spark: SparkSession, path: str) -> DataFrame:
+    """One row per ``session_id`` of the silver table: the latest end wins, then more clicks."""
+    return latest_rows(read_batches(spark, path, UPSERT_SCHEMA), "session_id", ["session_end", "page_clicks"])
 
 
 def in_file_order(df: DataFrame, n_batches: int) -> DataFrame:
@@ -113,26 +113,26 @@ def recent_session_counts(stream: DataFrame, min_sessions: int = DEFAULT_MIN_SES
             .withColumn("active", F.col("recent_sessions") >= F.lit(int(min_sessions))))
 
 
-def active_user_table(spark: SparkSession, root: str) -> KeyedLog:
-    """Published running counts keyed by user; a larger count is always newer, so the largest wins."""
-    return KeyedLog(spark, root, "user_id", ACTIVE_SCHEMA, order=["recent_sessions"])
+def active_user_counts(spark: SparkSession, path: str) -> DataFrame:
+    """The newest count of each user; counts only grow, so it is the largest."""
+    return latest_rows(read_batches(spark, path, ACTIVE_SCHEMA), "user_id", ["recent_sessions"])
 
 
-def run_active_user_counts(spark: SparkSession, landing_dir: str, table_root: str, checkpoint: str,
+def run_active_user_counts(spark: SparkSession, landing_dir: str, path: str, checkpoint: str,
                            min_sessions: int = DEFAULT_MIN_SESSIONS, start_date: str = DEFAULT_START_DATE,
                            max_files_per_trigger: int = 1) -> StreamingQuery:
     """Update per-user counts for every file not yet read, then stop.
 
     The aggregation runs in update mode: each micro-batch emits only the users
-    whose count changed, and those rows are appended to a keyed log under the
-    micro-batch's id, so publishing costs the changed rows, not the whole
-    table. A replayed micro-batch after a failure emits the same totals and
-    rewrites its own folder, so it changes nothing.
+    whose count changed, and those rows become a batch of the table at ``path``
+    under the micro-batch's id, so publishing costs the changed rows, not the
+    whole table. A replayed micro-batch after a failure emits the same totals
+    and replaces its own partition, so it changes nothing.
     """
-    table = active_user_table(spark, table_root)
+    create_table(spark, path, ACTIVE_SCHEMA)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        table.write_batch(batch.select("user_id", "recent_sessions", "active"), batch_id)
+        write_batch(batch.select(*ACTIVE_SCHEMA.names), path, batch_id)
 
     counts = recent_session_counts(session_stream(spark, landing_dir, max_files_per_trigger),
                                    min_sessions, start_date)

@@ -1,18 +1,9 @@
-"""Tables keyed by one column, updated by merging batches into them.
+"""Keyed rows that arrive in batches, kept in one Parquet table partitioned by ``batch``.
 
-``KeyedTable`` appends each merged batch to a log under a new sequence number
-(``<root>/log/seq=<n>``) and periodically compacts the log into a snapshot
-(``<root>/v=<n>``) that covers every log entry up to ``n``. Readers take the
-newest complete snapshot plus the log entries after it and keep one winner per
-key. A merge therefore costs the batch, not the table; nothing is ever deleted,
-and an entry or snapshot that died while writing has no ``_SUCCESS`` marker
-and is ignored. Because the winner of a key depends only on the rows, merging
-a batch that was already merged changes nothing.
-
-The winner is the row with the greatest ``order`` values; the remaining
-columns break any further tie, so the choice is deterministic. Picking it is a
-``max`` over a struct per key: partial aggregation runs before the shuffle and
-no key ever needs its rows sorted in one task.
+A batch replaces only its own partition, so a batch written twice changes nothing and
+the cost of a write is the batch, not the table. ``latest_rows`` picks one row per key
+when the table is read. Which row wins depends on the rows alone, not on the order in
+which batches arrived.
 """
 
 from __future__ import annotations
@@ -20,126 +11,35 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
-_VERSION_PREFIX = "v="
-_LOG_PREFIX = "seq="
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
-
-
-def _complete(spark: SparkSession, root: str, prefix: str) -> list[int]:
-    """Numbers of the ``<prefix><n>`` folders under ``root`` that finished writing, ascending."""
-    fs, hroot, jvm = _fs(spark, root)
-    if not fs.exists(hroot):
-        return []
-    numbers = []
-    for status in fs.listStatus(hroot):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix) and name[len(prefix):].isdigit():
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                numbers.append(int(name[len(prefix):]))
-    return sorted(numbers)
-
-
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Snapshot numbers under ``root`` that finished writing, oldest first."""
-    return _complete(spark, root, _VERSION_PREFIX)
-
-
-class KeyedTable:
-    """A table with one row per ``key``: merges append, compaction writes snapshots."""
 
-    def __init__(self, spark: SparkSession, root: str, key: str, schema: StructType, order: list[str]):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.key = key
-        self.schema = schema
-        self.order = list(order)
+def write_batch(rows: DataFrame, path: str, batch: int) -> None:
+    """Store ``rows`` as the partition ``batch`` of the table at ``path``, in place of an earlier attempt."""
+    (rows.withColumn("batch", F.lit(int(batch))).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path))
 
-    def _columns(self) -> list[str]:
-        return [f.name for f in self.schema.fields]
 
-    def version(self) -> int | None:
-        """Sequence number of the newest merge or snapshot, or None for an empty table."""
-        numbers = committed_versions(self.spark, self.root) + _complete(self.spark, f"{self.root}/log", _LOG_PREFIX)
-        return max(numbers) if numbers else None
+def create_table(spark: SparkSession, path: str, schema: StructType) -> None:
+    """Make sure that the table at ``path`` can be read before its first batch; existing rows stay."""
+    spark.createDataFrame([], schema).write.mode("append").parquet(path)
 
-    def _parts(self) -> list[str]:
-        snapshots = committed_versions(self.spark, self.root)
-        base = snapshots[-1] if snapshots else 0
-        parts = [f"{self.root}/{_VERSION_PREFIX}{base}"] if snapshots else []
-        log = _complete(self.spark, f"{self.root}/log", _LOG_PREFIX)
-        return parts + [f"{self.root}/log/{_LOG_PREFIX}{n}" for n in log if n > base]
 
-    def read(self) -> DataFrame:
-        """One winner per key over the newest snapshot and later merges; empty before the first."""
-        parts = self._parts()
-        if not parts:
-            return self.spark.createDataFrame([], self.schema)
-        return self.winners(self.spark.read.schema(self.schema).parquet(*parts))
+def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """All rows of all batches, in the columns of ``schema``."""
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
-    def winners(self, rows: DataFrame) -> DataFrame:
-        """One row per key: the greatest by ``order``, then by the other columns."""
-        rest = [f.name for f in self.schema.fields if f.name != self.key and f.name not in self.order]
-        ranked = F.struct(*[_rank_key(F.col(c)).alias(f"_o{i}") for i, c in enumerate(self.order)],
-                          *[F.col(c).alias(c) for c in self.order + rest])
-        best = rows.groupBy(self.key).agg(F.max(ranked).alias("_w"))
-        return best.select(self.key, *[F.col(f"_w.{c}").alias(c) for c in self.order + rest]) \
-            .select(*self._columns())
 
-    def merge(self, batch: DataFrame) -> int:
-        """Append ``batch`` (already in the table's schema) as the next merge; returns its number."""
-        number = (self.version() or 0) + 1
-        batch.select(*self._columns()).write.mode("overwrite").parquet(f"{self.root}/log/{_LOG_PREFIX}{number}")
-        return number
+def latest_rows(rows: DataFrame, key: str, order: list[str]) -> DataFrame:
+    """One row per ``key``: the greatest by ``order`` (nulls lowest), then by the other columns.
 
-    def compact(self) -> int | None:
-        """Write the current winners as a snapshot covering every merge so far."""
-        number = self.version()
-        if number is None or number in committed_versions(self.spark, self.root):
-            return number
-        self.read().write.mode("overwrite").parquet(f"{self.root}/{_VERSION_PREFIX}{number}")
-        return number
-
-
-def _rank_key(col: Column) -> Column:
-    """Nulls rank below every value: ``(is not null, value)``."""
-    return F.struct(col.isNotNull().alias("present"), col.alias("value"))
-
-
-class KeyedLog:
-    """An append-only log of keyed rows; readers resolve one winner per key.
-
-    Each micro-batch's rows go to ``<root>/batch=<id>``, so the cost of a batch
-    is its own size, not the table's. A replayed batch overwrites its own
-    folder with the same rows, so replays change nothing. Readers keep the
-    greatest row per key by ``order``, as ``KeyedTable`` does, which suits
-    values that only grow, such as running counts. Folders without a
-    ``_SUCCESS`` marker (a batch that died while writing) are ignored until the
-    batch is replayed.
+    This is a ``max`` per key, so rows are reduced before the shuffle and no key is
+    sorted in one task.
     """
+    rest = [c for c in rows.columns if c != key and c not in order]
+    ranked = F.struct(*[_nulls_lowest(F.col(c)).alias(f"_o{i}") for i, c in enumerate(order)],
+                      *[F.col(c) for c in order + rest])
+    best = rows.groupBy(key).agg(F.max(ranked).alias("_w"))
+    return best.select(*[F.col(key) if c == key else F.col(f"_w.{c}").alias(c) for c in rows.columns])
 
-    def __init__(self, spark: SparkSession, root: str, key: str, schema: StructType, order: list[str]):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.resolver = KeyedTable(spark, root, key, schema, order)
-        self.schema = schema
-
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        (batch.select(*[f.name for f in self.schema.fields])
-         .write.mode("overwrite").parquet(f"{self.root}/batch={int(batch_id)}"))
 
-    def batches(self) -> list[int]:
-        """Ids of the micro-batches that finished writing."""
-        return _complete(self.spark, self.root, "batch=")
-
-    def read(self) -> DataFrame:
-        """One winner per key over every complete batch; empty before the first."""
-        ids = self.batches()
-        if not ids:
-            return self.spark.createDataFrame([], self.schema)
-        paths = [f"{self.root}/batch={i}" for i in ids]
-        return self.resolver.winners(self.spark.read.schema(self.schema).parquet(*paths))
+def _nulls_lowest(col: Column) -> Column:
+    return F.struct(col.isNotNull().alias("present"), col.alias("value"))
