@@ -11,15 +11,16 @@ def _star(links: DataFrame, large: bool) -> DataFrame:
     """Point every node's neighbours at the smallest node around it.
 
     The large step moves neighbours above the node, the small step those below it and
-    the node itself. Minima are taken by aggregation and joined back, so a node with
-    very many links is never gathered in one place.
+    the node itself. Minima are taken by aggregation and stored before they are joined back:
+    both sides of the join are then shuffled anew, so adaptive execution can split a node
+    with very many links.
     """
     if large:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        lowest = both.groupBy("a").agg(F.min("b").alias("low"))
+        lowest = materialize(both.groupBy("a").agg(F.min("b").alias("low")), "lowest")
         moved = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.least("a", "low").alias("b"))
     else:  # every row already has b < a
-        lowest = links.groupBy("a").agg(F.min("b").alias("low"))
+        lowest = materialize(links.groupBy("a").agg(F.min("b").alias("low")), "lowest")
         moved = (links.join(lowest, "a").where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))
                  .unionByName(lowest.select("a", F.col("low").alias("b"))))
     return moved.where("a > b").distinct()

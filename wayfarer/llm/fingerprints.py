@@ -122,26 +122,38 @@ def next_ids(rows: DataFrame) -> DataFrame:
             .withColumn("next_id", F.coalesce("next_id", "_before")).drop("_range", "_before"))
 
 
-def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprints of all documents, tried on a half-rewritten copy and on the next document.
-
-    The copy ends in the beginning of the next document, by descending id.
+def fingerprint_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Fingerprints of all texts, tried on a half-rewritten copy and on the next document.
+
+    The copy ends in the beginning of the next document, by descending id. One row per
+    input row; a null text is empty. Rows may repeat an id: each keeps its own text and
+    fingerprint, and the next document is the next different id. If that one has several
+    texts, the smallest text and the smallest fingerprint stand for it. Other columns are
+    ignored.
     """
-    docs = id_and_text(read_documents(spark, data_dir), "doc_id", "text")
-    order = materialize(next_ids(docs.select("doc_id", F.length("text").cast("long").alias("n_chars"))), "next-ids")
-    half = F.floor(F.col("n_chars") / 2).cast("int")
-    heads = (order.select(F.col("doc_id").alias("owner"), "n_chars", "next_id")
+    docs = id_and_text(docs, id_col, text_col)
+    lengths = docs.groupBy("doc_id").agg(F.max(F.length("text")).alias("longest"))
+    order = materialize(next_ids(lengths), "next-ids")
+    heads = (order.select(F.col("doc_id").alias("owner"), "longest", "next_id")
              .join(docs, F.col("next_id") == F.col("doc_id"))
-             .select("owner", "next_id", "n_chars", F.substring("text", F.lit(1), half).alias("head")))
+             .select("owner", "next_id", F.substring("text", F.lit(1), F.floor(F.col("longest") / 2).cast("int")).alias("head"))
+             .groupBy("owner").agg(F.min("next_id").alias("next_id"), F.min("head").alias("head")))
+    size = F.length("text")
+    half = F.floor(size / 2).cast("int")
     edited = docs.join(heads, F.col("doc_id") == F.col("owner")).select(
-        "doc_id", "next_id", "n_chars", "text",
-        F.concat(F.substring("text", F.lit(1), F.col("n_chars").cast("int") - half), "head").alias("edited"))
+        "doc_id", "next_id", size.cast("long").alias("n_chars"), "text",
+        F.concat(F.substring("text", F.lit(1), size - half), F.substring("head", F.lit(1), half)).alias("edited"))
     both = add_sketch(add_sketch(edited, "text", "own"), "edited", "changed")
     found = materialize(both.select("doc_id", "next_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
                                     "own", "changed"), "sketches")
-    following = found.select(F.col("doc_id").alias("next_id"), F.col("own").alias("following"))
+    following = found.groupBy(F.col("doc_id").alias("next_id")).agg(F.min("own").alias("following"))
     return found.join(following, "next_id").select(
         "doc_id", "n_chars", "edited_sha256", as_text(F.col("own")).alias("fingerprint"),
         as_text(F.col("changed")).alias("edited_fingerprint"),
         likeness(F.col("own"), F.col("changed")).alias("near_edited"),
         likeness(F.col("own"), F.col("following")).alias("near_next"))
+
+
+def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fingerprints follow edits, over all documents."""
+    return fingerprint_edits(read_documents(spark, data_dir))

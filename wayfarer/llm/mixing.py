@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
@@ -22,6 +23,8 @@ from wayfarer.llm.common import id_and_text, materialize, read_documents
 TRAINING_ROWS = 20_000
 #: Words that the classifier looks for, for each domain.
 TELLING_WORDS = 300
+#: Gradient steps after which the rates are stored, so that later ones need not repeat them.
+STORED_STEPS = 8
 
 
 def words(text: Column) -> Column:
@@ -90,52 +93,79 @@ def domain_posteriors(docs: DataFrame, model: PipelineModel, domains: list[str])
 
 
 def rate_after(steps: list[list[float]], count: int) -> Column:
-    """A document's rate after the given gradient steps, each a correction per domain."""
+    """A document's ``rate`` after further gradient steps, each a correction per domain."""
     if not steps:
-        return F.lit(1.0)
+        return F.col("rate")
     listed = F.array(*[F.array(*map(F.lit, step)) for step in steps])
 
     def moved(rate: Column, step: Column) -> Column:
         return F.greatest(F.lit(0.0), rate - sum((F.col(f"p{k}") * step[k] for k in range(count)), F.lit(0.0)))
 
-    return F.aggregate(listed, F.lit(1.0), moved)
+    return F.aggregate(listed, F.col("rate"), moved)
+
+
+def domain_totals(rated: DataFrame, rate: Column, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens of each domain at these rates, and how far one unit of each correction moves each of them.
+
+    The second is a domains x domains matrix, summed over the documents that still have a rate to lower.
+    """
+    pairs = [(k, j) for k in range(count) for j in range(k, count)]
+    row = rated.select("*", rate.alias("_rate")).agg(
+        *[F.sum(F.col("tokens") * F.col(f"p{k}") * F.col("_rate")) for k in range(count)],
+        *[F.sum(F.when(F.col("_rate") > 0, F.col("tokens") * F.col(f"p{k}") * F.col(f"p{j}"))) for k, j in pairs]).first()
+    moves = np.zeros((count, count))
+    for (k, j), value in zip(pairs, row[count:], strict=True):
+        moves[k, j] = moves[j, k] = value or 0.0
+    return np.array([v or 0.0 for v in row[:count]]), moves
 
 
 def fit_rates(scored: DataFrame, weights: Mapping[str, float], tolerance: float = 1e-3,
-              max_steps: int = 500, at_most: Collection[str] = ()) -> DataFrame:
+              max_steps: int = 100, at_most: Collection[str] = ()) -> DataFrame:
     """Add the ``rate`` of every document of ``domain_posteriors``, which should be a stored table.
 
     The mix is the largest one that needs no domain more than once. The weights of the
     domains in ``at_most`` are upper bounds: such a domain may be scarcer than its weight,
-    and the mix does not shrink for it. Each step sums one
-    value per domain over all documents. With every domain's error taken relative to its
-    present size a step length of 1 never overshoots. Steps end when no domain's total
-    changes by more than ``tolerance`` of its target; running out of steps is an error.
+    and the mix does not shrink for it.
+
+    Each gradient step is scaled by how strongly the domains overlap, so a step would meet
+    the targets at once if no rate had to stop at 0. A step that does not bring the totals
+    closer is replaced by a shorter one that always does. Steps end when every domain is
+    within ``tolerance`` of its target, or when a step gains less than 1 % because no rates
+    can reach it; then the rates are those of the closest mix found. Each step is one
+    aggregation; rates are stored every ``STORED_STEPS`` steps.
     """
     count, goal = len(weights), sum(weights.values())
     share = [w / goal for w in weights.values()]
-
-    def totals(rate: Column) -> list[float]:
-        sums = scored.agg(*[F.sum(F.col("tokens") * F.col(f"p{k}") * rate) for k in range(count)]).first()
-        return [s or 0.0 for s in sums]
-
-    present = totals(F.lit(1.0))
-    if not any(present):
-        return scored.withColumn("rate", F.lit(1.0))
+    rated = scored.withColumn("rate", F.lit(1.0))
+    present, everywhere = domain_totals(rated, F.col("rate"), count)
+    if not present.any():
+        return rated
     wanted = [(s, p) for d, s, p in zip(weights, share, present, strict=True) if s > 0 and d not in at_most]
     if not wanted or any(p <= 0 for _, p in wanted):
         raise ValueError(f"no document can belong to some of the wanted domains {list(weights)}")
     size = min(p / s for s, p in wanted)
-    goals = [min(s * size, p) if d in at_most else s * size for d, s, p in zip(weights, share, present, strict=True)]
-    steps, last = [], present
-    while len(steps) < max_steps:
-        steps.append([(t - g) / p if p > 0 else 0.0 for t, g, p in zip(last, goals, present, strict=True)])
-        now = totals(rate_after(steps, count))
-        if all(abs(a - b) <= tolerance * max(g, 1e-9 * size)
-               for a, b, g in zip(now, last, goals, strict=True)):
-            return scored.withColumn("rate", rate_after(steps, count))
-        last = now
-    raise RuntimeError(f"the rates still change after max_steps={max_steps} steps")
+    goals = np.array([min(s * size, p) if d in at_most else s * size
+                      for d, s, p in zip(weights, share, present, strict=True)])
+    safe = np.linalg.pinv(everywhere, hermitian=True)
+
+    def distance(totals: np.ndarray) -> float:
+        return float((totals - goals) @ safe @ (totals - goals))
+
+    steps, totals, moves = [], present, everywhere
+    for _ in range(max_steps):
+        if np.all(np.abs(totals - goals) <= tolerance * np.maximum(goals, 1e-6 * size)):
+            break
+        for scale in (np.linalg.pinv(moves, hermitian=True), safe):
+            step = (scale @ (totals - goals)).tolist()
+            then, moving = domain_totals(rated, rate_after([*steps, step], count), count)
+            if distance(then) < 0.5 * distance(totals):
+                break
+        if distance(then) > 0.99 * distance(totals):
+            break
+        steps, totals, moves = [*steps, step], then, moving
+        if len(steps) == STORED_STEPS:
+            rated, steps = materialize(rated.withColumn("rate", rate_after(steps, count)), "rates"), []
+    return rated.withColumn("rate", rate_after(steps, count))
 
 
 def mix(docs: DataFrame, labelled: DataFrame, weights: Mapping[str, float], id_col: str = "doc_id",
