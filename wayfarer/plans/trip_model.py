@@ -43,20 +43,21 @@ def silver_sessions(sessions: DataFrame) -> DataFrame:
                     parse_flag(F.col("cancellation")).alias("cancellation")))
 
 
-def silver_flights(flights: DataFrame) -> DataFrame:
-    """Flights with a trip; bags and fare as numbers, unreadable as 0."""
+def silver_flights(flights: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Flights with a trip; bags and fare as numbers, unreadable as 0. Columns in ``keep`` stay as they are."""
     return (flights.where(F.col("trip_id").isNotNull())
-            .select("trip_id",
+            .select("trip_id", *keep,
                     F.coalesce(parse_number(F.col("checked_bags")), F.lit(0.0)).alias("checked_bags"),
                     F.coalesce(parse_number(F.col("base_fare_usd")), F.lit(0.0)).alias("base_fare_usd")))
 
 
-def silver_hotels(hotels: DataFrame, checkout_hour: int = 11, grace_hours: int = 1) -> DataFrame:
-    """Hotels with a trip; nights recomputed from the stay times, price as a number."""
+def silver_hotels(hotels: DataFrame, checkout_hour: int = 11, grace_hours: int = 1,
+                  keep: tuple[str, ...] = ()) -> DataFrame:
+    """Hotels with a trip; nights recomputed from the stay times, price as a number. Columns in ``keep`` stay."""
     nights = realistic_nights(parse_time_text(F.col("check_in_time")), parse_time_text(F.col("check_out_time")),
                               checkout_hour, grace_hours)
     return (hotels.where(F.col("trip_id").isNotNull())
-            .select("trip_id", F.coalesce(nights, F.lit(0).cast("bigint")).alias("nights"),
+            .select("trip_id", *keep, F.coalesce(nights, F.lit(0).cast("bigint")).alias("nights"),
                     F.coalesce(parse_number(F.col("hotel_per_room_usd")), F.lit(0.0)).alias("hotel_per_room_usd")))
 
 
