@@ -136,6 +136,13 @@ def trip_features_preview(spark: SparkSession, data_dir: str, n: int = 5) -> Dat
     return profiling.preview(trip_model.trip_features_table(spark, data_dir), "user_id", n)
 
 
+def features_as_of(silver: TravelTables, date: str) -> DataFrame:
+    """Trip-keyed features when only sessions before ``date`` count, stored."""
+    sessions = silver.sessions.where(F.col("session_start") < cutoff_literal(date))
+    feats = trip_model.build_trip_features(TravelTables(silver.users, sessions, silver.flights, silver.hotels))
+    return materialize(feats, "dated-features")
+
+
 def segment_drift(spark: SparkSession, data_dir: str, fit_date: str = "2023-06-01",
                   check_date: str = "2023-08-01", k: int = 4) -> DataFrame:
     """How many users have left their segment between two dates, for each segment of the first date.
@@ -144,16 +151,10 @@ def segment_drift(spark: SparkSession, data_dir: str, fit_date: str = "2023-06-0
     the first date, so a change is the user's and not the model's.
     """
     silver = trip_model.silver_tables(spark, data_dir)
-
-    def features_at(date: str) -> DataFrame:
-        sessions = silver.sessions.where(F.col("session_start") < cutoff_literal(date))
-        feats = trip_model.build_trip_features(TravelTables(silver.users, sessions, silver.flights, silver.hotels))
-        return materialize(feats, "dated-features")
-
     columns = list(TRIP_FEATURES)
-    fitted = trip_model.segment_travellers(features_at(fit_date), k=k)
+    fitted = trip_model.segment_travellers(features_as_of(silver, fit_date), k=k)
     before = materialize(fitted.rows, "segments")
-    scaled = features_at(check_date).select(
+    scaled = features_as_of(silver, check_date).select(
         "user_id", *[v.alias(c) for c, v in clustering.minmax_columns(columns, fitted.ranges).items()])
     after = clustering.label_nearest(scaled, columns, fitted.result.centres, "now").select("user_id", "now")
     counts = materialize(before.join(after, "user_id").groupBy("cluster").agg(
