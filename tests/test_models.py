@@ -139,6 +139,38 @@ def test_many_tasks_grow_the_same_trees(planted, monkeypatch):
     assert (one.feature == many.feature).all() and (one.bin == many.bin).all() and (one.drawn == many.drawn).all()
 
 
+def _jobs(spark, name, run):
+    spark.sparkContext.setJobGroup(name, name)
+    try:
+        return run(), len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def _folds(rows):
+    return (rows.select(F.explode(F.array(F.lit(0), F.lit(1), F.lit(2))).alias("group"), "*")
+            .withColumn("_train", F.pmod(F.col("user_id"), F.lit(3)) != F.col("group")))
+
+
+def test_deep_trees_take_no_more_jobs(spark, planted):
+    rows = planted.withColumn("label", (F.col("user_id") % 3).cast("int"))  # labels at random, so that trees grow deep
+    flat, deep = (_jobs(spark, f"forest-{depth}", HistogramForest(ForestParams(n_trees=3, max_depth=depth), 3, FEATURES)
+                        .fit_predict(_folds(rows), rows).collect)[1] for depth in (1, 0))
+    assert deep == flat
+
+
+def test_spread_rows_and_split_forests_score_alike(planted, monkeypatch):
+    from wayfarer.operators import forests, tree_rows
+
+    rows = _folds(planted.unionByName(planted.where("user_id < 9")))  # some rows twice
+    forest = HistogramForest(ForestParams(n_trees=7), 3, FEATURES)
+    whole = sorted(forest.fit_predict(rows, planted).collect())
+    monkeypatch.setattr(forests, "_ROWS_AT_ONCE", 200)
+    assert sorted(forest.fit_predict(rows, planted).collect()) == whole
+    monkeypatch.setattr(tree_rows, "TASK_ROWS", 0)
+    assert sorted(forest.fit_predict(rows, planted).collect()) == whole
+
+
 def test_booster_learns_and_scores_held_out_rows(planted):
     # Two groups: every row trains group 0; group 1 holds out every fifth row.
     grouped = planted.select(F.explode(F.array(F.lit(0), F.lit(1))).alias("group"), "*") \
