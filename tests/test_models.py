@@ -171,6 +171,19 @@ def test_spread_rows_and_split_forests_score_alike(planted, monkeypatch):
     assert sorted(forest.fit_predict(rows, planted).collect()) == whole
 
 
+def test_more_boosting_rounds_take_no_more_jobs(spark, planted, monkeypatch):
+    from wayfarer.operators import tree_rows
+
+    def scores(rounds):
+        return sorted(HistogramBooster(BoostParams(n_rounds=rounds, max_depth=3), 3, FEATURES).fit_predict(_folds(planted), planted).collect())
+
+    (_, few), (found, many) = (_jobs(spark, f"boosting-{rounds}", lambda: scores(rounds)) for rounds in (1, 6))
+    assert many == few
+    monkeypatch.setattr(tree_rows, "TASK_ROWS", 0)
+    for one, other in zip(found, scores(6), strict=True):
+        assert one[:4] == other[:4] and one.probability == pytest.approx(other.probability)
+
+
 def test_booster_learns_and_scores_held_out_rows(planted):
     # Two groups: every row trains group 0; group 1 holds out every fifth row.
     grouped = planted.select(F.explode(F.array(F.lit(0), F.lit(1))).alias("group"), "*") \
