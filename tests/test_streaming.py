@@ -86,3 +86,10 @@ def test_counts_without_any_session(spark, folder):
     _frame(spark, []).write.parquet(landing)
     run_active_user_counts(spark, landing, table, ckpt)
     assert active_user_counts(spark, table).count() == 0
+
+
+def test_small_files_share_a_micro_batch(spark, folder):
+    landing, table, ckpt = f"{folder}/landing", f"{folder}/counts", f"{folder}/ckpt"
+    _frame(spark, SESSIONS).repartition(4).write.parquet(landing)
+    query = run_active_user_counts(spark, landing, table, ckpt)
+    assert len({p["batchId"] for p in query.recentProgress if p["numInputRows"]}) == 1

@@ -27,6 +27,9 @@ from wayfarer.plans.trip_model import silver_sessions
 from wayfarer.sources.tables import SESSIONS_SCHEMA
 from wayfarer.streaming.upsert import create_table, latest_rows, read_batches, write_batch
 
+#: The size of new files that one micro-batch reads, at most; a larger file makes one of its own.
+BATCH_SIZE = 2 ** 30
+
 UPSERT_SCHEMA = StructType([
     StructField("session_id", StringType()), StructField("user_id", LongType()),
     StructField("trip_id", StringType()), StructField("session_start", TimestampNTZType()),
@@ -77,20 +80,28 @@ def in_file_order(df: DataFrame, n_batches: int) -> DataFrame:
             .drop("_file", "_row", "_n", "_offset", "_total"))
 
 
-def session_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def batch_limit(max_files_per_trigger: int | None) -> dict[str, str]:
+    """The option that limits a micro-batch: by files if their number is given, else by size.
+
+    A micro-batch has a fixed cost, so small files are read together.
+    """
+    return {"maxFilesPerTrigger": str(max_files_per_trigger)} if max_files_per_trigger else {"maxBytesPerTrigger": str(BATCH_SIZE)}
+
+
+def session_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw session files of ``landing_dir`` as a stream, oldest file first."""
     return (spark.readStream.schema(SESSIONS_SCHEMA)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
+            .options(**batch_limit(max_files_per_trigger))
             .option("latestFirst", False)
             .parquet(landing_dir))
 
 
 def run_session_ingest(spark: SparkSession, landing_dir: str, silver_dir: str, checkpoint: str,
-                       max_files_per_trigger: int = 1) -> StreamingQuery:
+                       max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append silver sessions for every file not yet ingested, then stop.
 
     Uses the available-now trigger, so one call drains what has landed in as
-    many micro-batches as ``max_files_per_trigger`` allows; calling it again
+    few micro-batches as ``batch_limit`` allows; calling it again
     later resumes from the checkpoint.
     """
     query = (silver_sessions(session_stream(spark, landing_dir, max_files_per_trigger))
@@ -120,7 +131,7 @@ def active_user_counts(spark: SparkSession, path: str) -> DataFrame:
 
 def run_active_user_counts(spark: SparkSession, landing_dir: str, path: str, checkpoint: str,
                            min_sessions: int = DEFAULT_MIN_SESSIONS, start_date: str = DEFAULT_START_DATE,
-                           max_files_per_trigger: int = 1) -> StreamingQuery:
+                           max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Update per-user counts for every file not yet read, then stop.
 
     The aggregation runs in update mode: each micro-batch emits only the users
