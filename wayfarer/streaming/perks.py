@@ -26,6 +26,7 @@ from wayfarer.operators.features import TRIP_FEATURES, trip_features
 from wayfarer.plans import trip_model
 from wayfarer.session import materialize
 from wayfarer.sources.tables import RAW_SCHEMAS
+from wayfarer.streaming.sessions import batch_limit
 from wayfarer.streaming.upsert import create_table, latest_rows, read_batches, write_batch
 
 ARRIVALS = StructType([
@@ -63,12 +64,12 @@ class FittedSegments:
                 .withColumn("perk", perk_of(F.col("cluster"), TRIP_MODEL_PERKS)))
 
 
-def arrivals(spark: SparkSession, landing: dict[str, str], max_files_per_trigger: int = 1) -> DataFrame:
+def arrivals(spark: SparkSession, landing: dict[str, str], max_files_per_trigger: int | None = None) -> DataFrame:
     """The files landing in the folders for ``sessions``, ``flights`` and ``hotels`` as one stream of silver rows."""
     clean = {"sessions": trip_model.silver_sessions, "flights": trip_model.silver_flights, "hotels": trip_model.silver_hotels}
     merged = None
     for kind, silver in clean.items():
-        rows = silver(spark.readStream.schema(RAW_SCHEMAS[kind]).option("maxFilesPerTrigger", max_files_per_trigger)
+        rows = silver(spark.readStream.schema(RAW_SCHEMAS[kind]).options(**batch_limit(max_files_per_trigger))
                       .parquet(landing[kind])).withColumn("kind", F.lit(kind))
         rows = rows.select(*[F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name)
                              for f in ARRIVALS.fields])
@@ -88,7 +89,7 @@ def features_of_touched(rows: DataFrame, new: DataFrame, min_sessions: int, star
 
 def run_perk_updates(spark: SparkSession, landing: dict[str, str], root: str, checkpoint: str, segments: FittedSegments,
                      min_sessions: int = DEFAULT_MIN_SESSIONS, start_date: str = DEFAULT_START_DATE,
-                     max_files_per_trigger: int = 1) -> StreamingQuery:
+                     max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Publish perks for every file not yet read, then stop; a later call goes on from ``checkpoint``."""
     create_table(spark, f"{root}/perks", PERKS)
 
