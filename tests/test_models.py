@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -223,3 +224,17 @@ def test_reported_cost_matches_assignment(planted):
         recomputed += sum((r[f] - m) ** 2 for r in members for f, m in zip(FEATURES, means))
     assert result.wcss == pytest.approx(recomputed)
     assert result.wcss <= clustering.total_sum_of_squares(planted, FEATURES)
+
+
+def test_grid_candidates_are_scored_in_one_walk(monkeypatch):
+    from wayfarer.operators.forests import Forest, grow_trees
+
+    draw = np.random.default_rng(3)
+    bins, labels = draw.integers(0, 20, (400, 4)).astype(np.uint8), draw.integers(0, 3, 400)
+    grid = [ForestParams(n_trees=t, max_depth=d, min_split=s) for t in (3, 6) for d in (0, 2, 4) for s in (2, 9)]
+    forest = grow_trees(grid[6], np.ones(3), range(6), bins, labels, draw.integers(0, 2 ** 63, 400, np.uint64), 21)
+    alone = [forest.votes(bins, [params], range(6))[0] for params in grid]
+    walks, reach = [], Forest.reach
+    monkeypatch.setattr(Forest, "reach", lambda *args: walks.append(1) or reach(*args))
+    assert np.array_equal(forest.votes(bins, grid, range(6)), alone)
+    assert len(walks) == 1
