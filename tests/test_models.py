@@ -238,3 +238,17 @@ def test_grid_candidates_are_scored_in_one_walk(monkeypatch):
     monkeypatch.setattr(Forest, "reach", lambda *args: walks.append(1) or reach(*args))
     assert np.array_equal(forest.votes(bins, grid, range(6)), alone)
     assert len(walks) == 1
+
+
+def test_held_out_rows_cost_no_gradients(monkeypatch):
+    from wayfarer.operators import boosting
+
+    draw = np.random.default_rng(3)
+    bins, labels, train = draw.integers(0, 20, (300, 2)), draw.integers(0, 3, 300), np.arange(300) % 3 > 0
+    booster, seen, gradients = HistogramBooster(BoostParams(n_rounds=2, max_depth=2), 3, ["a", "b"]), [], boosting._gradients
+    booster._bins = 20
+    monkeypatch.setattr(boosting, "_gradients", lambda margins, label: seen.append(len(label)) or gradients(margins, label))
+    margins = booster._margins(0, bins, labels, train)
+    assert sum(seen) == 2 * train.sum()
+    known = booster._margins(0, bins[train], labels[train], train[train])
+    assert np.allclose(margins[train], known)
