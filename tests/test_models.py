@@ -240,6 +240,25 @@ def test_grid_candidates_are_scored_in_one_walk(monkeypatch):
     assert len(walks) == 1
 
 
+def test_trees_do_not_depend_on_row_order_or_on_trees_beside_them():
+    from wayfarer.operators.forests import grow_trees
+
+    draw = np.random.default_rng(5)
+    bins, labels = draw.integers(0, 20, (3000, 4)).astype(np.uint8), draw.integers(0, 3, 3000)
+    labels = np.where(bins[:, 0] > 9, 0, labels)
+    numbers, order = draw.integers(0, 2 ** 63, 3000, np.uint64), np.argsort(labels, kind="stable")
+    params = ForestParams(n_trees=5)
+    forest = grow_trees(params, np.ones(3), range(5), bins, labels, numbers, 21)
+    alike = grow_trees(params, np.ones(3), range(5), bins[order], labels[order], numbers[order], 21)
+    assert all(np.array_equal(one, other) for one, other in zip(forest.columns(), alike.columns(), strict=True))
+    single = sum(grow_trees(params, np.ones(3), range(t, t + 1), bins, labels, numbers, 21).votes(bins, [params], range(t, t + 1))
+                 for t in range(5))
+    assert np.array_equal(forest.votes(bins, [params], range(5)), single)
+    # Every row that a tree drew lies at the leaf that counted it.
+    ends = forest.reach(bins, 5)
+    assert (forest.feature[ends] == -1).all()
+
+
 def test_held_out_rows_cost_no_gradients(monkeypatch):
     from wayfarer.operators import boosting
 
