@@ -259,6 +259,17 @@ def test_trees_do_not_depend_on_row_order_or_on_trees_beside_them():
     assert (forest.feature[ends] == -1).all()
 
 
+def test_rows_stay_at_leaves_and_pass_splits_by_bin():
+    from wayfarer.operators.boosting import RoundTrees
+
+    trees = RoundTrees(1, 1, 2)
+    trees.feature[0, 0, 0], trees.bin[0, 0, 0] = 1, 4  # one split; both its children are leaves
+    columns = np.array([[9, 9, 9], [4, 5, 0]])
+    node = trees.step(0, columns, np.zeros(3, np.int16))
+    assert node.tolist() == [1, 2, 1]
+    assert trees.step(0, columns, node).tolist() == [1, 2, 1]
+
+
 def test_held_out_rows_cost_no_gradients(monkeypatch):
     from wayfarer.operators import boosting
 
