@@ -282,3 +282,21 @@ def test_held_out_rows_cost_no_gradients(monkeypatch):
     assert sum(seen) == 2 * train.sum()
     known = booster._margins(0, bins[train], labels[train], train[train])
     assert np.allclose(margins[train], known)
+
+
+def test_boosting_sums_up_only_smaller_children(monkeypatch):
+    from wayfarer.operators import boosting
+
+    draw = np.random.default_rng(4)
+    bins, train = draw.integers(0, 20, (4000, 3)), np.arange(4000) % 5 > 0
+    labels = (bins[:, 0] > 9) + (bins[:, 1] + bins[:, 2] > 24)
+    booster, summed, count = HistogramBooster(BoostParams(n_rounds=3, max_depth=4), 3, ["a", "b", "c"]), [], np.bincount
+    booster._bins = 20
+    monkeypatch.setattr(boosting.np, "bincount", lambda at, *rest: summed.append(len(at)) or count(at, *rest))
+    margins = booster._margins(0, bins, labels, train)
+    # Two sums by round, class and feature: all rows at the root, at most half of them on each of three levels below.
+    assert 0 < sum(summed) <= 2 * 3 * 3 * 3 * train.sum() * (1 + 3 / 2)
+    assert (margins.argmax(1) == labels)[~train].mean() > 0.9
+    # The other children's sums are exact: in another order of rows nothing changes.
+    order = draw.permutation(4000)
+    assert np.array_equal(booster._margins(0, bins[order], labels[order], train[order]), margins[order])
