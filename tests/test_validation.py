@@ -39,6 +39,11 @@ def test_boosting_folds_score_held_out_rows(segments):
     assert per_fold.count() == 5
 
 
+def test_first_repeat_does_not_depend_on_later_ones(segments):
+    one, three = (validation.fold_table(segments, 5, n, 42).where("repeat = 0").select("user_id", "fold") for n in (1, 3))
+    assert one.count() == segments.count() and one.exceptAll(three).isEmpty() and three.exceptAll(one).isEmpty()
+
+
 def test_grid_choice_prefers_earlier_candidate_on_ties(spark):
     scores = spark.createDataFrame([(0, 0.9), (1, 0.95), (2, 0.95)], "candidate int, f1 double")
     assert validation._choose(scores) == 1
@@ -70,12 +75,14 @@ def test_tuned_trials(spark, small):
 
 
 @pytest.mark.parametrize("threshold", [0.0, 1.01])
-def test_weak_folds_are_exported_only_if_there_are_any(spark, small, scratch, threshold):
-    out = f"{scratch}/weak-{threshold}"
+def test_weak_folds_are_exported_only_if_there_are_any(spark, small, scratch, threshold, monkeypatch):
+    out, assigned, fold_table = f"{scratch}/weak-{threshold}", [], validation.fold_table
+    monkeypatch.setattr(validation, "fold_table", lambda *args: assigned.append(args) or fold_table(*args))
     rows = validation.tuned_trial_weak_folds(spark, small, out, "run", SMALL_GRID[:1], (1,), n_repeats=1, n_rounds=1,
                                              threshold=threshold).collect()
     assert {r.trial: (r.folds, r.weak_folds) for r in rows} == dict.fromkeys(
         ("tuned_forest", "tuned_boosting"), (5, 5 if threshold else 0))
+    assert len(assigned) == 1  # both grids and both trials use the same folds
     for trial in ("tuned_forest", "tuned_boosting"):
         path = f"{out}/{trial}/weak_folds_run"
         if threshold:
