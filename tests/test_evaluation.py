@@ -73,6 +73,23 @@ def test_auc_is_null_without_a_class(spark):
     assert evaluation.fold_roc_auc(df, 2).first().roc_auc is None
 
 
+def test_auc_leaves_out_rows_without_fold_or_scores(spark):
+    rows = [(0, 0, [0.9, 0.1]), (0, 1, [0.5, 0.5]), (0, 0, [0.5, 0.5]), (0, 1, [0.1, 0.9])]
+    odd = [(None, 0, [0.1, 0.9]), (0, 0, None), (0, 1, []), (1, 0, None)]
+    df = spark.createDataFrame(rows + odd, "fold int, label int, probability array<double>")
+    assert [tuple(r) for r in evaluation.fold_roc_auc(df, 2).collect()] == [(0, pytest.approx(0.875))]
+
+
+def test_auc_computes_scores_after_earlier_sums(spark):
+    users = spark.range(60).groupBy((F.col("id") % 12).alias("user_id")).agg(F.count("*").alias("n"))
+    scores = users.select((F.col("user_id") % 2).alias("fold"), (F.col("user_id") % 3).alias("label"),
+                          evaluation.normalize(F.array(*[1.0 + F.col("user_id") % (c + 2) for c in range(3)]))
+                          .alias("probability"))
+    plan = evaluation.fold_roc_auc(scores, 3)._jdf.queryExecution().optimizedPlan().toString()
+    assert "transform(" in plan
+    assert not [line for line in plan.splitlines() if "Filter" in line and "transform(" in line]
+
+
 def test_stratified_fold_laws(spark):
     # Class sizes 14, 23, 8 and 34 split into 5 folds.
     rows = [(i, c) for i, c in enumerate([0] * 14 + [1] * 23 + [2] * 8 + [3] * 34)]

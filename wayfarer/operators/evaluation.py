ROC AUC: scores are no longer computed for every session

Symptom: cv_summary used 966 CPU seconds per GB of sessions, nearly all of it in two of its three scans of the sessions table.
Evidence: the plan tested the class scores for emptiness below the count of sessions per user, so they were computed for each of 2.5 million sessions instead of each active user. The filters also differed between branches, so the same sessions were counted again.
Fix: fold_roc_auc explodes scores with an outer explode and drops the empty rows afterwards; rows without a fold are left out before the plan branches, so both branches share one scan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1015 -> 338 s, shuffle 0.20 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.38 GB, longest task 38 -> 13 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 5395 -> 949 s, shuffle 1.27 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 2.25 GB, longest task 80 -> 17 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 1071 -> 313 s, shuffle 0.17 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.36 GB, longest task 43 -> 10 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -111,10 +111,14 @@ def fold_roc_auc(scores: DataFrame, n_classes: int, fold_col: str = "fold", labe
     the negatives equal to s) / (positives x negatives). Scores are counted
     per distinct value first; running negative counts come from a window
     inside score buckets plus a per-bucket offset. A fold missing any class
-    has a null AUC.
+    has a null AUC; rows without a fold or without scores are left out.
     """
-    exploded = scores.select(F.col(fold_col).alias("fold"), F.col(label_col).cast("int").alias("label"),
-                             F.posexplode(F.col(probability_col)).alias("cls", "score"))
+    # An inner explode has Spark test for empty scores as early as it can: below an earlier groupBy, that
+    # computes the scores for every row that went into a group.
+    exploded = (scores.where(F.col(fold_col).isNotNull())
+                .select(F.col(fold_col).alias("fold"), F.col(label_col).cast("int").alias("label"),
+                        F.posexplode_outer(F.col(probability_col)).alias("cls", "score"))
+                .where(F.col("cls").isNotNull()))
     counts = (exploded.groupBy("fold", "cls", "score")
               .agg(F.count_if(F.col("label") == F.col("cls")).alias("pos"),
                    F.count_if(F.col("label") != F.col("cls")).alias("neg")))
