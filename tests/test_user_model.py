@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wayfarer.operators import clustering, cohort, features, profiling, quality
 from wayfarer.operators.perks import assign_perks
 from wayfarer.plans import trip_model, user_model
+from wayfarer.sources.tables import RAW_SCHEMAS
 
 
 def _d(month, day):
@@ -68,6 +69,31 @@ def test_bookings_without_times_or_amounts_give_zero(spark, three_users):
         assert r.total_nights == 0 and r.avg_discount_rate == 0.0
 
 
+@pytest.mark.parametrize("filled", [True, False])
+def test_stage_row_counts_with_copies_and_unknown_users(spark, tmp_path, filled):
+    rows = {
+        "users": [{"user_id": 1}, {"user_id": 1}, {"user_id": 1, "gender": "F"}, {"user_id": 2}, {"user_id": None}],
+        "sessions": [{"user_id": u, "session_id": s, "session_start": at} for u, s, at in [
+            (1, "a", "2023-02-01"), (1, "a", "2023-02-01"), (1, "b", "2023-02-01"), (1, "c", None),
+            (2, "d", "2023-02-01"), (2, "d", "2023-02-01"), (3, "e", "2023-02-01"), (3, "f", "2023-02-01"),
+            (None, "g", "2023-02-01"), (None, "g", "2023-02-01"), (None, "h", "2023-02-01")]],
+        "flights": [{"trip_id": "t"}, {"trip_id": "t"}], "hotels": [{"trip_id": "t"}, {"trip_id": None}]}
+    for name, schema in RAW_SCHEMAS.items():
+        table = [tuple(r.get(c) for c in schema.names) for r in rows[name] if filled]
+        spark.createDataFrame(table, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    got = {r.stage: r.rows for r in user_model.stage_row_counts(spark, str(tmp_path), min_sessions=2).collect()}
+    want = {"users_loaded": 5, "sessions_loaded": 11, "flights_loaded": 2, "hotels_loaded": 2,
+            "users_clean": 4, "sessions_clean": 8, "flights_clean": 1, "hotels_clean": 2,
+            "cohort_users": 1, "cohort_sessions": 3, "feature_rows": 1}
+    assert got == (want if filled else dict.fromkeys(want, 0))
+
+
+def test_stage_row_counts_deduplicate_each_table_once(spark, small):
+    plan = user_model.stage_row_counts(spark, small)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    for column in ("session_end", "home_city", "trip_airline", "hotel_name"):
+        assert sum("Aggregate [" in line and column in line for line in plan) == 1
+
+
 def test_two_users_two_clusters(spark):
     df = spark.createDataFrame([(1, 10, 5, 7, 0.2), (2, 1, 0, 1, 0.0)],
                                "user_id bigint, total_sessions bigint, total_bookings bigint, "

Stage row counts: sessions and users are deduplicated once

Symptom: stage_row_counts shuffled 504 MB for 0.11 GB of tables, 4.4 times its input.
Evidence: the plan had two full-row shuffles of sessions of 181 MB each, one for the count of clean rows and one for the cohort. Only the second left out sessions without a user, so Spark could not reuse the first. Users were deduplicated twice in the same way.
Fix: session_counts can also count the sessions without a user, and all clean sessions are summed from these per-user counts. The known user ids come from the id column alone; repeated ids change nothing there. No table is broadcast by a hint.
Effect: at 1 GB of input CPU 760 -> 627 s, shuffle 5.39 -> 3.37 GB, spill 0.00 -> 0.00 GB, read 1.73 -> 1.14 GB, longest task 15 -> 22 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 4543 -> 2940 s, shuffle 29.81 -> 19.02 GB, spill 17.42 -> 8.52 GB, read 10.37 -> 6.83 GB, longest task 39 -> 40 s, peak JVM execution memory of a task 906 -> 952 MB; with hot keys, at 1 GB of input CPU 745 -> 571 s, shuffle 5.36 -> 3.34 GB, spill 0.00 -> 0.00 GB, read 1.70 -> 1.12 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -17,20 +17,19 @@ DEFAULT_START_DATE = "2023-01-04"
 
 
 def session_counts(sessions: DataFrame, start_date: str = DEFAULT_START_DATE,
-                   require: tuple[str, ...] = ()) -> DataFrame:
+                   require: tuple[str, ...] = (), unknown_user: bool = False) -> DataFrame:
     """Per non-null user: ``recent_sessions`` since the cutoff and ``session_rows`` overall.
 
     One aggregation gives both counts; partial aggregation collapses a heavy
     user's rows before the shuffle. ``require`` lists columns that must be
-    non-null for a row to count at all.
+    non-null for a row to count at all. With ``unknown_user``, sessions without
+    a user are counted as well, under a null ``user_id``.
     """
     cutoff = cutoff_literal(start_date)
     start = session_start_column(sessions)
-    usable = F.col("user_id").isNotNull()
-    for c in require:
-        usable = usable & F.col(c).isNotNull()
-    return (sessions.where(usable)
-            .groupBy("user_id")
+    for c in require if unknown_user else ("user_id", *require):
+        sessions = sessions.where(F.col(c).isNotNull())
+    return (sessions.groupBy("user_id")
             .agg(F.count_if(start >= cutoff).alias("recent_sessions"),
                  F.count(F.lit(1)).alias("session_rows")))
 

@@ -204,20 +204,22 @@ def stage_row_counts(spark: SparkSession, data_dir: str, min_sessions: int = coh
                      start_date: str = cohort.DEFAULT_START_DATE, fmt: str = "parquet") -> DataFrame:
     """Rows at each stage: loaded, cleaned, cohort users, cohort sessions, feature rows.
 
-    Cohort sessions are summed from per-user counts instead of joining the
-    session rows, so the heavy agency account never lands on one task.
+    All session rows are summed from per-user counts, those without a user
+    included: the sessions are deduplicated once, and the heavy agency account
+    never lands on one task.
     """
     raw = load_raw_tables(spark, data_dir, fmt)
     clean = raw.map(lambda name, df: cleaning.dedupe_rows(df))
     loaded = row_counts(raw).select(F.concat(F.col("table_name"), F.lit("_loaded")).alias("stage"), "rows")
-    cleaned = row_counts(clean).select(F.concat(F.col("table_name"), F.lit("_clean")).alias("stage"), "rows")
-    counts = cohort.session_counts(clean.sessions, start_date).where(cohort.qualifies(min_sessions))
-    listed = clean.users.select("user_id").where(F.col("user_id").isNotNull())
-    members = counts.join(listed, "user_id", "left_semi")
-    totals = members.agg(F.count(F.lit(1)).alias("users"), F.sum("session_rows").alias("sessions"))
-    cohort_rows = totals.select(F.inline(F.array(
-        F.struct(F.lit("cohort_users").alias("stage"), F.col("users").cast("bigint").alias("rows")),
-        F.struct(F.lit("cohort_sessions").alias("stage"),
-                 F.coalesce(F.col("sessions"), F.lit(0)).cast("bigint").alias("rows")),
-        F.struct(F.lit("feature_rows").alias("stage"), F.col("users").cast("bigint").alias("rows")))))
-    return loaded.unionByName(cleaned).unionByName(cohort_rows)
+    others = {name: df for name, df in clean.items() if name != "sessions"}
+    cleaned = row_counts(others).select(F.concat(F.col("table_name"), F.lit("_clean")).alias("stage"), "rows")
+    counts = cohort.session_counts(clean.sessions, start_date, unknown_user=True)
+    listed = raw.users.select("user_id").distinct().withColumn("listed", F.lit(True))
+    member = F.col("listed").isNotNull() & cohort.qualifies(min_sessions)
+    totals = counts.join(listed, "user_id", "left").agg(
+        F.sum("session_rows").alias("sessions_clean"), F.count_if(member).alias("cohort_users"),
+        F.sum(F.when(member, F.col("session_rows"))).alias("cohort_sessions"), F.count_if(member).alias("feature_rows"))
+    summed = totals.select(F.inline(F.array(*[
+        F.struct(F.lit(stage).alias("stage"), F.coalesce(F.col(stage), F.lit(0)).cast("bigint").alias("rows"))
+        for stage in totals.columns])))
+    return loaded.unionByName(cleaned).unionByName(summed)

@@ -135,7 +135,7 @@ def load_raw_tables(spark: SparkSession, base: str, fmt: str = "parquet",
     return TravelTables(**frames)
 
 
-def row_counts(tables: TravelTables, suffix: str = "") -> DataFrame:
+def row_counts(tables: TravelTables | dict[str, DataFrame], suffix: str = "") -> DataFrame:
     """One row per table with its row count, as ``(table_name, rows)``."""
     parts = [df.agg(F.count(F.lit(1)).alias("rows"))
              .select(F.lit(name + suffix).alias("table_name"), "rows") for name, df in tables.items()]
