@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+import re
 
 import numpy as np
 import pytest
@@ -90,6 +91,19 @@ def test_auc_computes_scores_after_earlier_sums(spark):
     assert not [line for line in plan.splitlines() if "Filter" in line and "transform(" in line]
 
 
+def test_auc_is_missing_if_every_score_is(spark):
+    df = spark.createDataFrame([(0, 0, [None, None]), (0, 1, [None, None])], "fold int, label int, probability array<double>")
+    assert evaluation.fold_roc_auc(df, 2).isEmpty()
+
+
+def test_auc_shuffles_scores_once_for_edges_and_once_for_counts(spark):
+    df = spark.createDataFrame([(0, 0, [0.6, 0.4]), (0, 1, [0.3, 0.7])], "fold int, label int, probability array<double>")
+    auc = evaluation.fold_roc_auc(df, 2)
+    assert auc.collect()
+    final = auc._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert len(re.findall(r"\+- Exchange hashpartitioning\(fold#\d+, cls#\d+, score#\d+", final)) == 2
+
+
 def test_stratified_fold_laws(spark):
     # Class sizes 14, 23, 8 and 34 split into 5 folds.
     rows = [(i, c) for i, c in enumerate([0] * 14 + [1] * 23 + [2] * 8 + [3] * 34)]

ROC AUC: bucket totals reuse the counted scores

Symptom: fold_roc_auc used 949 CPU seconds per GB of sessions. Since scores are no longer computed for every session it uses 94, but it still computed and shuffled all scores three times.
Evidence: the plan shuffled the scores for the bucket edges, for the counts, and again for the bucket offsets, as these left out a column that the counts have. A test for null buckets also looked up each score's bucket twice.
Fix: offsets and class sizes both come from the bucket totals, so Spark reuses the shuffled counts. Bucket numbers are declared non-null, which drops the second lookup.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 969 -> 214 s, shuffle 0.13 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.19 GB, longest task 41 -> 7 s, peak JVM execution memory of a task 101 -> 135 MB; at 6 GB of input CPU 4920 -> 563 s, shuffle 0.85 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 2.25 -> 1.12 GB, longest task 66 -> 10 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 966 -> 218 s, shuffle 0.12 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.18 GB, longest task 41 -> 7 s, peak JVM execution memory of a task 76 -> 135 MB.

@@ -96,11 +96,14 @@ def fold_metrics(predictions: DataFrame, fold_col: str = "fold", label_col: str
 def score_buckets(scores: DataFrame, buckets: int = 128) -> DataFrame:
     """Add ``_b``, a bucket number that rises with ``score``; about as many rows fall into each.
 
-    The edges are approximate quantiles, so scores crowded near 0 or 1 still spread out.
+    The edges are approximate quantiles, so scores crowded near 0 or 1 still spread out. If every
+    score is null, no rows are returned.
     """
-    edges = scores.agg(F.percentile_approx("score", [i / buckets for i in range(1, buckets)], 10_000).alias("_edges"))
+    edges = (scores.agg(F.percentile_approx("score", [i / buckets for i in range(1, buckets)], 10_000).alias("_edges"))
+             .where(F.col("_edges").isNotNull()))
     below = F.filter("_edges", lambda edge: edge < F.col("score"))
-    return scores.join(F.broadcast(edges)).withColumn("_b", F.size(below)).drop("_edges")
+    # The default tells Spark that there are no nulls. Joins on the bucket would look it up twice to test for them.
+    return scores.join(F.broadcast(edges)).withColumn("_b", F.coalesce(F.size(below), F.lit(0))).drop("_edges")
 
 
 def fold_roc_auc(scores: DataFrame, n_classes: int, fold_col: str = "fold", label_col: str = "label",
@@ -110,8 +113,9 @@ def fold_roc_auc(scores: DataFrame, n_classes: int, fold_col: str = "fold", labe
     AUC of class c = sum over positive scores s of (negatives below s + half
     the negatives equal to s) / (positives x negatives). Scores are counted
     per distinct value first; running negative counts come from a window
-    inside score buckets plus a per-bucket offset. A fold missing any class
-    has a null AUC; rows without a fold or without scores are left out.
+    inside score buckets plus a per-bucket offset. Offsets and class sizes are
+    taken from the buckets' totals. A fold missing any class has a null AUC;
+    rows without a fold or without scores are left out.
     """
     # An inner explode has Spark test for empty scores as early as it can: below an earlier groupBy, that
     # computes the scores for every row that went into a group.
@@ -123,15 +127,15 @@ def fold_roc_auc(scores: DataFrame, n_classes: int, fold_col: str = "fold", labe
               .agg(F.count_if(F.col("label") == F.col("cls")).alias("pos"),
                    F.count_if(F.col("label") != F.col("cls")).alias("neg")))
     counts = score_buckets(counts, buckets)
-    per_bucket = counts.groupBy("fold", "cls", "_b").agg(F.sum("neg").alias("_bn"))
-    offsets = per_bucket.withColumn(
-        "_off", F.sum("_bn").over(Window.partitionBy("fold", "cls").orderBy("_b")) - F.col("_bn")).drop("_bn")
+    whole = Window.partitionBy("fold", "cls")
+    totals = (counts.groupBy("fold", "cls", "_b").agg(F.sum("pos").alias("_bp"), F.sum("neg").alias("_bn"))
+              .select("fold", "cls", "_b", F.sum("_bp").over(whole).alias("P"), F.sum("_bn").over(whole).alias("N"),
+                      (F.sum("_bn").over(whole.orderBy("_b")) - F.col("_bn")).alias("_off")))
     inside = Window.partitionBy("fold", "cls", "_b").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = (counts.join(offsets, ["fold", "cls", "_b"])
-              .withColumn("neg_below", F.col("_off") + F.coalesce(F.sum("neg").over(inside), F.lit(0))))
-    per_class = (ranked.groupBy("fold", "cls")
-                 .agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"),
-                      F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") / 2.0)).alias("_u")))
+    ranked = (counts.withColumn("_below", F.coalesce(F.sum("neg").over(inside), F.lit(0)))
+              .join(totals, ["fold", "cls", "_b"]))
+    per_class = (ranked.groupBy("fold", "cls", "P", "N")
+                 .agg(F.sum(F.col("pos") * (F.col("_off") + F.col("_below") + F.col("neg") / 2.0)).alias("_u")))
     per_class = per_class.withColumn("auc", F.when((F.col("P") > 0) & (F.col("N") > 0),
                                                    F.col("_u") / (F.col("P") * F.col("N"))))
     return (per_class.groupBy("fold")
